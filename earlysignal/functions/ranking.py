@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earlysignal.functions.joins import broadcast_if_small
 
 DEFAULT_BUCKETS = 256
 
@@ -27,11 +26,16 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
 
 
 def _join_small(df: DataFrame, small: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Left join on ``cols`` (NULL matching NULL) to a table of one row per ``cols``."""
+    """Left join on ``cols`` (NULL matching NULL) to a table of one row per ``cols``.
+
+    The small side holds at most groups x (2 x buckets + 1) rows. Callers
+    group by a bounded set (models and splits, cohorts, boosting rounds), so
+    it is broadcast; a hot group therefore never lands in a single task.
+    """
     renamed = small
     for c in cols:
         renamed = renamed.withColumnRenamed(c, f"_k_{c}")
-    right = broadcast_if_small(renamed)
+    right = F.broadcast(renamed)
     cond = F.lit(True)
     for c in cols:
         cond = cond & df[c].eqNullSafe(right[f"_k_{c}"])
@@ -55,10 +59,14 @@ def add_order_buckets(
     if g:
         out = _join_small(df, edges, g)
     else:
-        out = df.join(broadcast_if_small(edges.withColumn("_one", F.lit(1))), F.lit(1) == F.col("_one"), "left")
+        # a single row of edges: broadcast it to every task
+        out = df.withColumn("_one", F.lit(1)).join(F.broadcast(edges.withColumn("_one", F.lit(1))), "_one", "left")
         out = out.drop("_one")
     x = F.col(order_col)
-    bucket = F.size(F.filter("_edges", lambda e: e < x))
+    # Values equal to an edge get a bucket of their own, so a heavily tied
+    # value never shares a bucket with its neighbours.
+    below = F.size(F.filter("_edges", lambda e: e < x))
+    bucket = F.lit(2) * below + F.when(F.array_contains("_edges", x), F.lit(1)).otherwise(F.lit(0))
     return out.withColumn(bucket_name, F.coalesce(bucket, F.lit(0))).drop("_edges")
 
 
