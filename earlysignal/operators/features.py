@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from earlysignal.config import COHORT, DEFAULT_CONFIG, DEMOGRAPHIC_COLUMNS, KEY, FeatureConfig
 from earlysignal.functions.joins import broadcast_if_small
-from earlysignal.operators.activity import activity_features, activity_features_cte, enriched_cte, window_dedup_cte
-from earlysignal.operators.assessments import assessments_due, due_cte, submission_features, submissions_cte
+from earlysignal.operators.activity import (
+    activity_features, activity_features_cte, enrich, enriched_cte, window_dedup_cte, windowed_activity_dedup,
+)
+from earlysignal.operators.assessments import (
+    assessments_due, due_assessments, due_cte, early_submissions, submission_features, submissions_cte,
+)
 from earlysignal.operators.enrolments import registration_cte, registration_features, with_outcome
 from earlysignal.sources.tables import CourseTables
 
@@ -89,3 +93,64 @@ LEFT JOIN subf sf ON {_on_key('sf')}"""
 
 
 FEATURE_TABLE_SQL = feature_table_sql()
+
+
+def multi_window_features(tables: CourseTables, window_ends=(13, 27, 41, 55), start: int = 0) -> DataFrame:
+    """Core engagement counts per enrolment for several windows from one pass over each input.
+
+    Clicks and submissions are read once for the widest window; each narrower
+    window is a conditional aggregate, so adding windows adds no scan or shuffle.
+    """
+    ends = sorted(window_ends)
+    widest = FeatureConfig(window_start=start, window_end=ends[-1])
+    rows = enrich(windowed_activity_dedup(tables.student_vle, widest), tables.vle, widest)
+    act_aggs = []
+    for e in ends:
+        inside = F.col("date") <= e
+        act_aggs += [
+            F.sum(F.when(inside, F.col("sum_click")).otherwise(0)).alias(f"c{e}"),
+            F.size(F.collect_set(F.when(inside, F.col("date")))).alias(f"d{e}"),
+            (F.size(F.collect_set(F.when(inside, F.col("id_site"))))
+             + F.max((inside & F.col("id_site").isNull()).cast("int"))).alias(f"s{e}"),
+        ]
+    act = rows.groupBy(*KEY).agg(*act_aggs)
+    due = due_assessments(tables.assessments, widest)
+    due_aggs = [F.countDistinct(F.when(F.col("due_day") <= e, F.col("id_assessment"))).alias(f"due{e}") for e in ends]
+    due_c = broadcast_if_small(due.groupBy(*COHORT).agg(*due_aggs))
+    pairs = early_submissions(tables.assessments, tables.student_assessment, widest)
+    sub_aggs = []
+    for e in ends:
+        inside = (F.col("due_day") <= e) & (F.col("date_submitted") <= e)
+        sub_aggs += [
+            F.countDistinct(F.when(inside, F.col("id_assessment"))).alias(f"n{e}"),
+            F.sum(F.when(inside, F.coalesce(F.col("weight"), F.lit(0.0))).otherwise(0.0)).alias(f"w{e}"),
+        ]
+    subs = pairs.groupBy(*KEY).agg(*sub_aggs)
+    j = (tables.student_info.select(*KEY).join(act, list(KEY), "left").join(due_c, list(COHORT), "left")
+         .join(subs, list(KEY), "left"))
+    per_window = [
+        F.struct(
+            F.lit(e).cast("int").alias("window_end"),
+            F.coalesce(F.col(f"c{e}"), F.lit(0)).cast("bigint").alias("total_clicks"),
+            F.coalesce(F.col(f"d{e}"), F.lit(0)).cast("bigint").alias("active_days"),
+            F.coalesce(F.col(f"s{e}"), F.lit(0)).cast("bigint").alias("unique_sites"),
+            F.coalesce(F.col(f"due{e}"), F.lit(0)).cast("bigint").alias("early_assessment_due_count"),
+            F.coalesce(F.col(f"n{e}"), F.lit(0)).cast("bigint").alias("early_assessment_submitted_count"),
+            F.coalesce(F.col(f"w{e}"), F.lit(0.0)).cast("double").alias("weighted_submitted"),
+        )
+        for e in ends
+    ]
+    return j.select(*KEY, F.explode(F.array(*per_window)).alias("w")).select(*KEY, "w.*")
+
+
+def multi_window_features_sql(window_ends=(13, 27, 41, 55)) -> str:
+    """Reference SQL (DuckDB): one feature-table build per window, stacked."""
+    parts = []
+    for e in window_ends:
+        cfg = FeatureConfig(window_end=e)
+        s = cfg.suffix
+        parts.append(f"""SELECT code_module, code_presentation, id_student, CAST({e} AS INTEGER) AS window_end,
+  total_clicks{s} AS total_clicks, active_days{s} AS active_days, unique_sites{s} AS unique_sites,
+  early_assessment_due_count, early_assessment_submitted_count, weighted_submitted_by{s} AS weighted_submitted
+FROM ({feature_table_sql(cfg)})""")
+    return " UNION ALL ".join(parts)

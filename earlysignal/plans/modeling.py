@@ -7,6 +7,7 @@ never recompute the feature build and survive lost executors.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -50,8 +51,10 @@ def train_models(
     train = inputs.where(F.col("split") == "train")
     evaluated = inputs.where(F.col("split").isin("validation", "test"))
     core, cal = train.where(F.col("part") == "core"), train.where(F.col("part") == "calibration")
-    logistic = fit_logistic(train, cfg)
-    boosted = fit_boosted(core, cal, cfg, max_rounds=max_rounds, seed=seed)
+    with ThreadPoolExecutor(max_workers=2) as pool:  # the two fits run side by side
+        lg_future = pool.submit(fit_logistic, train, cfg)
+        boosted = fit_boosted(core, cal, cfg, max_rounds=max_rounds, seed=seed)
+        logistic = lg_future.result()
     sigmoid = fit_sigmoid(boosted.score(cal))
     keep = (*KEY, "split", "target")
     lg = logistic.score(evaluated, keep).withColumn("model", F.lit(ev.LOGISTIC))
@@ -63,6 +66,27 @@ def train_models(
     return TrainedModels(inputs, logistic, boosted, sigmoid, scores)
 
 
+def train_logistic_only(features: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG, seed: int = DEFAULT_SEED):
+    """Logistic fit on train rows and its validation and test scores."""
+    inputs = model_inputs(features, seed)
+    fit = fit_logistic(inputs.where(F.col("split") == "train"), cfg)
+    scores = fit.score(inputs.where(F.col("split").isin("validation", "test")), (*KEY, "split", "target"))
+    return fit, scores
+
+
+def train_boosted_only(
+    features: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG, seed: int = DEFAULT_SEED, max_rounds: int = DEFAULT_ROUNDS,
+):
+    """Boosted fit on core rows, sigmoid on calibration rows; raw and calibrated validation and test scores."""
+    inputs = model_inputs(features, seed)
+    train = inputs.where(F.col("split") == "train")
+    core, cal = train.where(F.col("part") == "core"), train.where(F.col("part") == "calibration")
+    boosted = fit_boosted(core, cal, cfg, max_rounds=max_rounds, seed=seed)
+    sigmoid = fit_sigmoid(boosted.score(cal))
+    raw = boosted.score(inputs.where(F.col("split").isin("validation", "test")), (*KEY, "split", "target")).checkpoint()
+    return boosted, sigmoid, raw, sigmoid.apply(raw)
+
+
 def evaluate_trained(scores: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Validation sweep, best thresholds and test comparison of fresh scores."""
     sweep = ev.threshold_sweep(scores)
@@ -80,27 +104,32 @@ def training_report(sweep: DataFrame, comparison: DataFrame) -> DataFrame:
 
 def cross_validate(
     inputs: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG, k: int = 5, seed: int = DEFAULT_SEED,
-    max_rounds: int = DEFAULT_ROUNDS,
+    max_rounds: int = DEFAULT_ROUNDS, parallelism: int = 5,
 ) -> tuple[DataFrame, DataFrame]:
     """Refit logistic and boosted models per fold of the train rows; return (fold scores, fold metrics).
 
     The boosted round count is chosen on a hold-out inside the training folds,
-    never on the scored fold.
+    never on the scored fold. Folds are fitted concurrently from
+    ``parallelism`` driver threads (as MLlib's CrossValidator does), so the
+    cluster runs the fits' jobs side by side.
     """
     train = inputs.where(F.col("split") == "train").drop("part")
     folds = stratified_folds(train, k, seed)
     with_fold = train.join(folds.select(*KEY, "fold"), list(KEY), "inner").checkpoint()
     keep = (*KEY, "fold", "target")
-    parts = []
-    for f in range(1, k + 1):
+
+    def fit_fold(f: int) -> list[DataFrame]:
         fit_rows = with_fold.where(F.col("fold") != f)
         held = with_fold.where(F.col("fold") == f)
-        parts.append(fit_logistic(fit_rows, cfg).score(held, keep).withColumn("model", F.lit(ev.LOGISTIC)))
+        lg = fit_logistic(fit_rows, cfg).score(held, keep).withColumn("model", F.lit(ev.LOGISTIC))
         hold = calibration_holdout(fit_rows, seed + f)
         tagged = fit_rows.join(hold.select(*KEY, "part"), list(KEY), "inner")
         boosted = fit_boosted(tagged.where(F.col("part") == "core"), tagged.where(F.col("part") == "calibration"),
                               cfg, max_rounds=max_rounds, seed=seed)
-        parts.append(boosted.score(held, keep).withColumn("model", F.lit(ev.BOOSTED_RAW)))
+        return [lg, boosted.score(held, keep).withColumn("model", F.lit(ev.BOOSTED_RAW))]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = [p for fold_parts in pool.map(fit_fold, range(1, k + 1)) for p in fold_parts]
     cols = ["model", F.lit("cv").alias("split"), "fold", *KEY, "target", "probability"]
     scores = reduce(DataFrame.unionByName, [p.select(*cols) for p in parts]).checkpoint()
     return scores, ev.fold_metrics(scores)
