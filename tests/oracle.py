@@ -53,3 +53,8 @@ def assert_matches(df: DataFrame, sql: str, folder: str, digits: int = 6) -> int
     for g, e in zip(got, exp):
         assert g == e, (g, e)
     return len(got)
+
+
+def canonical(rows) -> list[tuple]:
+    """Rows as tuples in a stable order that tolerates NULLs."""
+    return sorted((tuple(r) for r in rows), key=_key)
