@@ -187,6 +187,30 @@ def repeat_enrolment_history(student_info: DataFrame) -> DataFrame:
     return g.where(F.col("enrolments") >= 2)
 
 
+# A click row counts as late when it lands more than this long after the first row of its cohort and day.
+LATE_AFTER_SECONDS = 2 * 86_400
+
+
+def late_arrival_audit(student_vle: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per cohort: rows, late rows, late share and greatest lag in days, to choose a lateness allowance.
+
+    A row's lag is its load time minus the earliest load time of its cohort and
+    day. The earliest times form one row per cohort and day, a table bounded by
+    the course calendar; it is broadcast after a size check, so the click rows
+    never shuffle and a heavy day is not gathered into one task.
+    """
+    rows = student_vle.select(*COHORT, "date", F.unix_micros("load_ts").alias("_ts"))
+    first = broadcast_if_small(rows.groupBy(*COHORT, "date").agg(F.min("_ts").alias("_first")).select(
+        *[F.col(c).alias(f"_f_{c}") for c in (*COHORT, "date")], "_first"))
+    on = [rows[c].eqNullSafe(first[f"_f_{c}"]) for c in (*COHORT, "date")]
+    lag = rows.join(first, on).select(*COHORT, (F.col("_ts") - F.col("_first")).alias("_lag"))
+    late = F.when(F.col("_lag") > late_after_seconds * 1_000_000, 1).otherwise(0)
+    return lag.groupBy(*COHORT).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"), F.sum(late).cast("bigint").alias("late_rows"),
+        (F.sum(late) / F.count(F.lit(1))).cast("double").alias("late_share"),
+        (F.max("_lag") / 86_400_000_000).cast("double").alias("max_lag_days"),
+    )
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 # ---------------------------------------------------------------------------
@@ -286,3 +310,12 @@ REPEAT_ENROLMENT_HISTORY_SQL = """SELECT id_student, CAST(count(*) AS BIGINT) AS
   CAST(count_if(final_result IN ('Pass', 'Distinction')) AS BIGINT) AS favourable,
   list_sort(list(code_module || '/' || code_presentation)) AS cohorts
 FROM student_info GROUP BY id_student HAVING count(*) >= 2"""
+
+LATE_ARRIVAL_AUDIT_SQL = """WITH l AS (SELECT code_module, code_presentation,
+  epoch_us(load_ts) - min(epoch_us(load_ts)) OVER (PARTITION BY code_module, code_presentation, date) AS lag
+  FROM student_vle)
+SELECT code_module, code_presentation, CAST(count(*) AS BIGINT) AS rows,
+  CAST(sum(CASE WHEN lag > 172800000000 THEN 1 ELSE 0 END) AS BIGINT) AS late_rows,
+  CAST(sum(CASE WHEN lag > 172800000000 THEN 1 ELSE 0 END) AS DOUBLE) / count(*) AS late_share,
+  max(lag) / 86400000000.0 AS max_lag_days
+FROM l GROUP BY code_module, code_presentation"""

@@ -125,6 +125,10 @@ def unknown_site_clicks(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.unknown_site_clicks(load_table(spark, folder, "student_vle"), load_table(spark, folder, "vle"))
 
 
+def late_arrival_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.late_arrival_audit(load_table(spark, folder, "student_vle"))
+
+
 def unenrolled_activity(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.unenrolled_activity(load_table(spark, folder, "student_vle"),
                                           load_table(spark, folder, "student_info"))
