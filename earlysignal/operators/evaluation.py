@@ -204,6 +204,29 @@ def calibration_delta(scores: DataFrame, split: str = "validation") -> DataFrame
     return one.select("raw_log_loss", "calibrated_log_loss", delta.alias("delta"), (delta < 0).alias("calibration_helped"))
 
 
+CALIBRATION_BINS = 10  # equal-width probability bins of the reliability table
+
+
+def calibration_bins(scores: DataFrame, bins: int = CALIBRATION_BINS, groups: Sequence[str] = GROUPS) -> DataFrame:
+    """Reliability table: per group and probability bin, rows, mean probability, observed rate and their gap.
+
+    Bin b holds probabilities in [b / bins, (b + 1) / bins); probability 1 falls
+    in the last bin. A well-calibrated model has mean probability close to the
+    observed rate in every bin. One grouped aggregate with partial aggregation,
+    so a crowded bin never gathers its rows in one task.
+    """
+    b = F.least(F.floor(F.col("probability") * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    g = scores.withColumn("bin", b).groupBy(*groups, "bin").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(F.col("target").cast("double")).alias("observed_rate"),
+    )
+    return g.select(
+        *groups, "bin", (F.col("bin") / F.lit(bins)).alias("lower"), ((F.col("bin") + 1) / F.lit(bins)).alias("upper"),
+        "rows", "mean_probability", "observed_rate", (F.col("mean_probability") - F.col("observed_rate")).alias("gap"),
+    )
+
+
 def fold_metrics(scores: DataFrame) -> DataFrame:
     """AUC and log loss per (model, fold) of the cross-validation scores."""
     cv = scores.where(F.col("split") == "cv")
@@ -412,6 +435,14 @@ SELECT raw AS raw_log_loss, cal AS calibrated_log_loss, cal - raw AS delta, cal
 FROM (SELECT max(CASE WHEN model = 'boosted_raw' THEN log_loss END) AS raw,
              max(CASE WHEN model = 'boosted_calibrated' THEN log_loss END) AS cal FROM l)"""
 
+CALIBRATION_BINS_SQL = f"""WITH {SCORES_CTE},
+b AS (SELECT *, CAST(least(floor(probability * {CALIBRATION_BINS}), {CALIBRATION_BINS - 1}) AS INTEGER) AS bin FROM s)
+SELECT model, split, bin, CAST(bin AS DOUBLE) / {CALIBRATION_BINS} AS lower,
+  CAST(bin + 1 AS DOUBLE) / {CALIBRATION_BINS} AS upper,
+  CAST(count(*) AS BIGINT) AS rows, avg(probability) AS mean_probability, avg(CAST(target AS DOUBLE)) AS observed_rate,
+  avg(probability) - avg(CAST(target AS DOUBLE)) AS gap
+FROM b GROUP BY model, split, bin"""
+
 CV_SUMMARY_SQL = f"""WITH {SCORES_CTE}, a AS ({_auc_sql('model, fold', "split = 'cv'")}),
 l AS ({_loss_sql('model, fold', "split = 'cv'")})
 SELECT model, CAST(count(*) AS INTEGER) AS folds, round(avg(roc_auc), 4) AS auc_mean, round(stddev_samp(roc_auc), 4) AS auc_sd,

@@ -64,6 +64,10 @@ def calibration_delta(spark: SparkSession, folder: str) -> DataFrame:
     return ev.calibration_delta(_scores(spark, folder))
 
 
+def score_log_calibration_bins(spark: SparkSession, folder: str) -> DataFrame:
+    return ev.calibration_bins(_scores(spark, folder))
+
+
 def cv_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ev.cv_summary(ev.fold_metrics(_scores(spark, folder)))
 

@@ -45,16 +45,25 @@ def assert_matches(df: DataFrame, sql: str, folder: str, digits: int = 6) -> int
     """Assert equal column names and equal multisets of rows (doubles rounded); return the row count."""
     names, expected = duck_rows(sql, folder)
     assert list(df.columns) == names, (df.columns, names)
-    got = [tuple(_norm(v, digits) for v in r) for r in df.collect()]
-    exp = [tuple(_norm(v, digits) for v in r) for r in expected]
-    got.sort(key=_key)
-    exp.sort(key=_key)
+    got = sorted(df.collect(), key=lambda r: _key(tuple(_norm(v, digits) for v in r)))
+    exp = sorted(expected, key=lambda r: _key(tuple(_norm(v, digits) for v in r)))
     assert len(got) == len(exp), (len(got), len(exp))
     for g, e in zip(got, exp):
-        assert g == e, (g, e)
+        assert _close(tuple(g), tuple(e), digits), (g, e)
     return len(got)
 
 
+def _close(a, b, digits: int) -> bool:
+    """Equal values, with doubles equal to within 10**-digits (so rounding at a half-way point is no mismatch)."""
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=0.0, abs_tol=10.0 ** -digits)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y, digits) for x, y in zip(a, b))
+    return a == b
+
+
 def canonical(rows) -> list[tuple]:
     """Rows as tuples in a stable order that tolerates NULLs."""
     return sorted((tuple(r) for r in rows), key=_key)

@@ -30,6 +30,7 @@ CASES = [
     ("best", lambda s, sl: _best(s), ev.BEST_THRESHOLD_SQL),
     ("comparison", lambda s, sl: ev.model_comparison(s, _best(s)), ev.MODEL_COMPARISON_SQL),
     ("calibration", lambda s, sl: ev.calibration_delta(s), ev.CALIBRATION_DELTA_SQL),
+    ("calibration_bins", lambda s, sl: ev.calibration_bins(s), ev.CALIBRATION_BINS_SQL),
     ("cv_summary", lambda s, sl: ev.cv_summary(ev.fold_metrics(s)), ev.CV_SUMMARY_SQL),
     ("long", lambda s, sl: ev.metrics_long(ev.threshold_sweep(s), ev.model_comparison(s, _best(s))),
      ev.METRICS_LONG_SQL),
@@ -68,6 +69,18 @@ def test_small_metric_case(spark):
     assert best.threshold == 0.2
 
 
+def test_calibration_bins_small_case(spark):
+    s = small_scores(spark).unionByName(spark.createDataFrame(
+        [("logistic", "validation", 1, 1.0)], "model STRING, split STRING, target INT, probability DOUBLE"))
+    got = {r.bin: r for r in ev.calibration_bins(s).collect()}
+    assert sorted(got) == [1, 3, 5, 7, 8, 9]
+    assert got[9].rows == 2 and got[9].observed_rate == pytest.approx(1.0)
+    assert got[9].mean_probability == pytest.approx(0.95)
+    assert got[3].rows == 2 and got[3].observed_rate == pytest.approx(0.5) and got[3].gap == pytest.approx(-0.2)
+    assert got[5].lower == pytest.approx(0.5) and got[5].upper == pytest.approx(0.6)
+    assert sum(r.rows for r in got.values()) == 9
+
+
 def test_auc_invariant_under_monotone_map_and_exact_with_ties(spark, sf01):
     s = _scores(spark, sf01)
     a = {(r.model, r.split): r.roc_auc for r in ev.roc_auc(s).collect()}
