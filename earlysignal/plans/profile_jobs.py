@@ -31,6 +31,10 @@ def iqr_outlier_counts(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.iqr_outlier_counts(_features(spark, folder))
 
 
+def feature_drift_by_presentation(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.feature_drift_by_presentation(_features(spark, folder))
+
+
 def feature_catalog(spark: SparkSession, folder: str) -> DataFrame:
     tables = load_course_tables(spark, folder)
     return catalog.feature_catalog(features.feature_table(tables), activity.activity_duplicate_count(tables.student_vle))

@@ -16,6 +16,8 @@ CASES = [
     ("balance", lambda t, ft: profiling.class_balance(ft), profiling.class_balance_sql(FT)),
     ("signal", lambda t, ft: profiling.signal_summary(ft), profiling.signal_summary_sql(FT)),
     ("iqr", lambda t, ft: profiling.iqr_outlier_counts(ft), profiling.iqr_outlier_counts_sql(FT)),
+    ("drift", lambda t, ft: profiling.feature_drift_by_presentation(ft),
+     profiling.feature_drift_by_presentation_sql(FT)),
     ("histogram", lambda t, ft: profiling.class_histogram(ft), profiling.class_histogram_sql(FT)),
     ("group_means", lambda t, ft: profiling.activity_group_means(ft), profiling.activity_group_means_sql(FT)),
     ("box", lambda t, ft: profiling.class_box_stats(ft), profiling.class_box_stats_sql(FT)),
