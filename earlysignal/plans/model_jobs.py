@@ -85,6 +85,15 @@ def cross_validation(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/fold_metrics")
 
 
+def cohort_cv(spark: SparkSession, folder: str) -> DataFrame:
+    """AUC and log loss of logistic refits that each score one whole presentation unseen in training."""
+    out = new_run_dir(spark, "cohort_cv")
+    scores, metrics = modeling.presentation_cv(features.feature_table(load_course_tables(spark, folder)))
+    scores.write.mode("overwrite").parquet(f"{out}/held_out_scores")
+    metrics.write.mode("overwrite").parquet(f"{out}/presentation_metrics")
+    return spark.read.parquet(f"{out}/presentation_metrics")
+
+
 def model_training_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Validation sweep of logistic and calibrated trees, then four test configurations: 22 metric rows."""
     out = new_run_dir(spark, "model_training_evaluation")

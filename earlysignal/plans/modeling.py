@@ -133,3 +133,36 @@ def cross_validate(
     cols = ["model", F.lit("cv").alias("split"), "fold", *KEY, "target", "probability"]
     scores = reduce(DataFrame.unionByName, [p.select(*cols) for p in parts]).checkpoint()
     return scores, ev.fold_metrics(scores)
+
+
+def presentation_cv(
+    features: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG, parallelism: int = 4,
+) -> tuple[DataFrame, DataFrame]:
+    """Logistic refits that each hold out one presentation; return (held-out scores, per-presentation metrics).
+
+    Every fit sees all modules' enrolments of the other presentations and scores
+    every enrolment of the held-out one, so the metrics measure how a model
+    trained on earlier runs transfers to a run it has never seen, which random
+    folds (sharing runs between fit and score) overstate. Preprocessing is fitted
+    inside each refit. Only the list of presentation codes reaches the driver;
+    the fits run concurrently from ``parallelism`` driver threads.
+    """
+    rows = features.where(F.col("target").isNotNull()).checkpoint()
+    runs = sorted(r[0] for r in rows.select("code_presentation").distinct().collect())
+    keep = (*KEY, "target")
+
+    def fit_one(run: str) -> DataFrame:
+        fit_rows = rows.where(F.col("code_presentation") != run)
+        held = rows.where(F.col("code_presentation") == run)
+        scored = fit_logistic(fit_rows, cfg).score(held, keep)
+        return scored.withColumn("model", F.lit(ev.LOGISTIC)).withColumn("train_rows", F.lit(fit_rows.count()))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = list(pool.map(fit_one, runs))
+    cols = ["model", F.col("code_presentation").alias("held_out_presentation"), *KEY, "target", "probability",
+            F.col("train_rows").cast("bigint")]
+    scores = reduce(DataFrame.unionByName, [p.select(*cols) for p in parts]).checkpoint()
+    g = ["model", "held_out_presentation"]
+    fit_sizes = scores.groupBy(*g).agg(F.first("train_rows").alias("train_rows"))
+    metrics = fit_sizes.join(ev.log_loss(scores, g), g).join(ev.roc_auc(scores, g), g)
+    return scores, metrics.select(*g, "train_rows", "rows", "positives", "roc_auc", "log_loss")

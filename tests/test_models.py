@@ -89,3 +89,24 @@ def test_boosted_learns_signal(spark, split_features):
     scored = fit.score(split_features.where(F.col("split") == "validation")).withColumn("model", F.lit("b"))
     auc = roc_auc(scored, ["model"]).first().roc_auc
     assert auc > 0.6
+
+
+def test_presentation_cv_holds_out_each_run_once(spark, sf01):
+    from earlysignal.plans.modeling import presentation_cv
+
+    ft = features.feature_table(load_course_tables(spark, sf01))
+    per_run = {r.code_presentation: r["count"] for r in ft.groupBy("code_presentation").count().collect()}
+    scores, metrics = presentation_cv(ft)
+    got = {r.held_out_presentation: r for r in metrics.collect()}
+    assert set(got) == set(per_run)
+    total = sum(per_run.values())
+    for run, r in got.items():
+        assert r.rows == per_run[run] and r.train_rows == total - per_run[run]
+        rows = scores.where(F.col("held_out_presentation") == run).select("target", "probability").collect()
+        pos = [x.probability for x in rows if x.target == 1]
+        neg = [x.probability for x in rows if x.target == 0]
+        assert r.positives == len(pos)
+        pairs = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
+        assert r.roc_auc == pytest.approx(pairs / (len(pos) * len(neg)), abs=1e-12)
+        assert r.roc_auc > 0.6  # the early-activity signal carries over to an unseen run
+    assert scores.select(*KEY).distinct().count() == total
