@@ -114,3 +114,52 @@ def test_approximate_quantiles_within_bound(spark, sf01):
             exact_rank = -(-(pct * n) // 100)
             ranks = [i + 1 for i, v in enumerate(vals) if v == q]
             assert ranks and min(abs(k - exact_rank) for k in ranks) <= 0.01 * n
+
+
+def _drift_brute_force(rows, cols):
+    import math
+
+    import pandas as pd
+
+    df = pd.DataFrame(rows, columns=["code_module", "code_presentation", *cols])
+    out = {}
+    for (m, p) in df[["code_module", "code_presentation"]].drop_duplicates().itertuples(index=False):
+        mod = df[df.code_module == m]
+        for c in cols:
+            a = mod[mod.code_presentation == p][c].dropna().astype(float)
+            b = mod[mod.code_presentation != p][c].dropna().astype(float)
+            sd_a = a.std(ddof=1) if len(a) > 1 else None
+            sd_b = b.std(ddof=1) if len(b) > 1 else None
+            smd = None
+            if sd_a is not None and sd_b is not None and len(a) and len(b):
+                pooled = math.sqrt((sd_a ** 2 + sd_b ** 2) / 2)
+                smd = (a.mean() - b.mean()) / pooled if pooled > 0 else None
+            out[(m, p, c)] = (len(a), a.mean() if len(a) else None, len(b), b.mean() if len(b) else None, smd)
+    return out
+
+
+def test_feature_drift_small_case_matches_brute_force(spark):
+    # Made-up rows: a module with one presentation, a feature all NULL in one run,
+    # constant values in another run, and a large offset that tests the variance arithmetic.
+    rows = [
+        ("AAA", "2020B", 1.0, None, 1e9 + 1), ("AAA", "2020B", 2.0, None, 1e9 + 2), ("AAA", "2020B", 3.0, None, 1e9 + 4),
+        ("AAA", "2020J", 5.0, 7.0, 1e9 + 1), ("AAA", "2020J", 5.0, 7.0, 1e9 + 3), ("AAA", "2020J", None, 7.0, None),
+        ("AAA", "2021B", 4.0, 8.0, 1e9 + 2), ("AAA", "2021B", 6.0, 9.0, 1e9 + 2),
+        ("BBB", "2020B", 1.0, 2.0, 3.0), ("BBB", "2020B", 1.0, 5.0, 3.0),
+        ("CCC", "2020J", 2.0, None, 1.0),
+    ]
+    cols = ["x", "y", "z"]
+    ft = spark.createDataFrame(rows, "code_module STRING, code_presentation STRING, x DOUBLE, y DOUBLE, z DOUBLE")
+    got = {(r.code_module, r.code_presentation, r.feature): r
+           for r in profiling.feature_drift_by_presentation(ft, columns=cols).collect()}
+    expect = _drift_brute_force(rows, cols)
+    assert set(got) == set(expect)
+    for k, (n, mean, n_o, mean_o, smd) in expect.items():
+        r = got[k]
+        assert (r.rows, r.other_rows) == (n, n_o), k
+        assert (r.mean is None) == (mean is None) and (mean is None or r.mean == pytest.approx(mean)), k
+        assert (r.other_mean is None) == (mean_o is None), k
+        assert mean_o is None or r.other_mean == pytest.approx(mean_o, rel=1e-12), k
+        assert (r.standardized_mean_difference is None) == (smd is None), k
+        assert smd is None or r.standardized_mean_difference == pytest.approx(smd, rel=1e-6), k
+        assert r.drifted == (None if smd is None else abs(smd) > profiling.DRIFT_THRESHOLD), k
