@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earlysignal.llm.rolling import Prefix, mix
+from earlysignal.llm.rolling import Prefix, mix, repeated
 from earlysignal.llm.textbytes import steps, word_spans
 from earlysignal.llm.trees import BoostedTrees, fit_boosted_trees
 
@@ -54,15 +54,6 @@ def _per_row(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(at, offsets))
 
 
-def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys occur twice or more, and which of them are not the first of their kind."""
-    order = np.argsort(keys, kind="stable")
-    same = keys[order][1:] == keys[order][:-1]
-    many, later = np.zeros(len(keys), np.bool_), np.zeros(len(keys), np.bool_)
-    many[order[1:][same]] = many[order[:-1][same]] = later[order[1:][same]] = True
-    return many, later
-
-
 def document_counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(COUNTS, FEATURES) of the texts in ``data``, a row each."""
     rows = np.arange(len(offsets) - 1)
@@ -84,19 +75,19 @@ def document_counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     line_starts = np.concatenate([[0], np.where(cuts == np.floor(cuts), line_ends + 1, line_ends)[:-1]]).astype(np.int64)
     line_words = np.searchsorted(starts, line_ends) - np.searchsorted(starts, line_starts)
     full = np.flatnonzero(line_words > 0)
-    _, later = _repeated(prefix.stretches(line_starts[full], line_ends[full]) ^ salt[line_row[full]])
+    _, later = repeated(prefix.stretches(line_starts[full], line_ends[full]) ^ salt[line_row[full]])
     n_lines = np.bincount(line_row[full], minlength=len(rows))
     n_dup = np.bincount(line_row[full[later]], minlength=len(rows))
 
     words = prefix.stretches(starts, ends) ^ salt[row_of]
     windows = np.flatnonzero(row_of[2:] == row_of[:-2])
     grams = mix(words[windows] + mix(words[windows + 1] + mix(words[windows + 2])))
-    many, _ = _repeated(grams)
+    many, _ = repeated(grams)
     covered = np.zeros(len(words), np.bool_)
     for k in range(3):
         covered[windows[many] + k] = True
     n_repeat = np.bincount(row_of[covered], minlength=len(rows))
-    _, again = _repeated(words)
+    _, again = repeated(words)
     n_distinct = n_words - np.bincount(row_of[again], minlength=len(rows))
 
     some, chars = np.maximum(n_words, 1), np.maximum(word_chars, 1)

@@ -63,3 +63,12 @@ def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     ahead = np.minimum.accumulate(blocks, axis=1).ravel()
     back = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     return np.minimum(back[:n], ahead[width - 1 : width - 1 + n])
+
+
+def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys occur twice or more, and which of them are not the first of their kind."""
+    order = np.argsort(keys, kind="stable")
+    same = keys[order][1:] == keys[order][:-1]
+    many, later = np.zeros(len(keys), np.bool_), np.zeros(len(keys), np.bool_)
+    many[order[1:][same]] = many[order[:-1][same]] = later[order[1:][same]] = True
+    return many, later
