@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earlysignal.llm import bpe, decontaminate, html_text, language_id, quality
+from earlysignal.llm import bpe, decontaminate, html_text, language_id, masked_lm, near_duplicates, quality, secret_scan, substring_dedup, suffix_dedup
 
 #: Vocabulary file of the encoding job, in the folder that TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
@@ -29,6 +29,11 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_verdicts(docs, model)
 
 
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every string in the documents that looks like a credential, and whether it is one."""
+    return secret_scan.findings(read_table(spark, folder, "documents"), secret_scan.fit_forest(secret_scan.example_findings(spark)))
+
+
 def bpe_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's tokens and decoded text."""
     return bpe.encode_texts(read_table(spark, folder, "documents"), bpe.read_vocabulary(VOCABULARY))
@@ -48,9 +53,30 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the long passages of earlier documents."""
+    return substring_dedup.remove_repeated_passages(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the words of every document fit between their neighbours."""
+    docs = read_table(spark, folder, "documents")
+    return masked_lm.score_documents(docs, masked_lm.learn_masked_model(docs))
+
+
 def language_identification(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from the documents that are not held out."""
     docs = read_table(spark, folder, "documents")
     model = language_id.learn_languages(docs.filter(~is_held_out()))
     found = language_id.identify_languages(docs, model)
     return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without long strings that stand anywhere else too."""
+    return suffix_dedup.remove_repeated_strings(read_table(spark, folder, "documents"))
