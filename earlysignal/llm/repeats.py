@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earlysignal.llm.components import stored
@@ -70,9 +70,9 @@ def corpus_paths(docs: DataFrame, values: Values, length: int, core: int) -> Dat
 
 def shared_paths(found: DataFrame, in_other_documents: bool) -> DataFrame:
     """Paths whose core recurs; with ``in_other_documents``, in another document."""
-    cores = found.groupBy("core").agg(F.count("*").alias("n"), F.min("doc").alias("low"), F.max("doc").alias("high"))
-    recurs = F.col("low") < F.col("high") if in_other_documents else F.col("n") > 1
-    return stored(found.join(cores.filter(recurs).select("core"), "core", "left_semi"), "shared")
+    recurs = F.min("doc") < F.max("doc") if in_other_documents else F.count("*") > 1
+    cores = found.groupBy("core").agg(recurs.alias("recurs")).filter("recurs").select("core")
+    return stored(found.join(cores, "core", "left_semi"), "shared")
 
 
 def distinct_paths(shared: DataFrame) -> DataFrame:
@@ -83,8 +83,17 @@ def distinct_paths(shared: DataFrame) -> DataFrame:
 
 
 def gather(places: DataFrame) -> DataFrame:
-    """``places`` (doc, first, last) as one array column per document."""
-    return places.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("places"))
+    """``places`` (doc, first, last) as one array column per document, sorted, with those that touch made one."""
+    kind = "array<struct<first:bigint,last:bigint>>"
+
+    def add(done: Column, place: Column) -> Column:
+        end = F.try_element_at(done, F.lit(-1))
+        joined = F.concat(F.slice(done, 1, F.greatest(F.lit(0), F.size(done) - 1)), F.array(F.struct(end["first"].alias("first"), F.greatest(end["last"], place["last"]).alias("last"))))
+        return F.when((F.size(done) > 0) & (end["last"] >= place["first"]), joined).otherwise(F.concat(done, F.array(place)))
+
+    each = F.struct(F.col("first").cast("bigint").alias("first"), F.col("last").cast("bigint").alias("last"))
+    found = places.groupBy("doc").agg(F.array_sort(F.collect_set(each)).alias("places"))
+    return found.select("doc", F.aggregate("places", F.array().cast(kind), add).alias("places"))
 
 
 def with_places(docs: DataFrame, places: DataFrame, how: str = "inner") -> DataFrame:
