@@ -1,7 +1,7 @@
 """Near-duplicate documents by b-bit MinHash, confirmed on full shingle sets.
 
 A document is its set of distinct five-word shingles. Documents with equal sets
-are one class, which a single member represents from then on. Of each set 200
+are one class, which a single member represents from then on. Of each set 448
 hash minima are taken; bands of five find candidates, and the two lowest bits
 of every minimum, packed into words, estimate the similarity of a pair by
 counting equal bits, corrected for those that agree by chance. Pairs that may
@@ -36,11 +36,12 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 #: Sets as similar as the threshold miss all bands once in 50,000 times.
 BANDS, ROWS = 40, 5
-MINIMA = BANDS * ROWS
+#: Hash minima whose low bits estimate a similarity; the bands use the first of them.
+MINIMA = 448
 #: Low bits kept of each minimum, as planes of packed words.
 LOW_BITS = 2
-#: A pair is confirmed on full sets unless its estimate lies this far (over five standard deviations) below the threshold.
-ESTIMATE_SLACK = 0.2
+#: A pair is confirmed on full sets unless its estimate lies this far (over four standard deviations) below the threshold.
+ESTIMATE_SLACK = 0.1
 
 _PLANE_WORDS = -(-MINIMA // 64)
 _FACTORS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
@@ -93,7 +94,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 minima = _signatures(hashes, begins)
                 keys = np.zeros((len(full), BANDS), np.uint64)
                 for r in range(ROWS):
-                    keys = mix(keys + minima[:, r::ROWS])
+                    keys = mix(keys + minima[:, r : BANDS * ROWS : ROWS])
                 bands[full] = (keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
                 planes[full] = _planes(minima)
             yield pa.RecordBatch.from_pydict({
