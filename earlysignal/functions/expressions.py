@@ -45,14 +45,14 @@ def outcome_class(target: Column | str) -> Column:
 def activity_group(col: Column | str, known: Sequence[str] = KNOWN_ACTIVITY_TYPES) -> Column:
     """Resource type lower-cased and stripped of surrounding white space when known, else 'other_activity'."""
     c = F.col(col) if isinstance(col, str) else col
-    norm = F.regexp_replace(F.lower(c), r"^\s+|\s+$", "")
+    norm = F.regexp_replace(F.lower(c), r"(?U)^\s+|\s+$", "")
     return F.when(norm.isin(*known), norm).otherwise(F.lit(OTHER_ACTIVITY))
 
 
 def non_blank(col: Column | str) -> Column:
     """True when the text holds a non-white-space character; NULL counts as blank."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(c.rlike(r"\S"), F.lit(False))
+    return F.coalesce(c.rlike(r"(?U)\S"), F.lit(False))
 
 
 def ratio_or_zero(num: Column, den: Column) -> Column:

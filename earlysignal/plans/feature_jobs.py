@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earlysignal.config import DEFAULT_CONFIG, FeatureConfig
 from earlysignal.operators import activity, assessments, enrolments, features, validation
 from earlysignal.sources import load_course_tables, new_run_dir
-from earlysignal.sources.tables import load_table
+from earlysignal.sources.tables import CourseTables, load_table
 
 
 def build_feature_store(
@@ -51,8 +51,14 @@ def row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
 def input_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Writes offending rows with their reasons, partitioned by table, and returns counts per table and reason."""
     out = new_run_dir(spark, "input_quarantine")
-    validation.quarantine_rows(load_course_tables(spark, folder)).write.partitionBy("table_name").parquet(out)
-    return validation.quarantine_summary(spark.read.parquet(out))
+    return quarantine_inputs(spark, load_course_tables(spark, folder), out)
+
+
+def quarantine_inputs(spark: SparkSession, tables: CourseTables, out: str) -> DataFrame:
+    """Write the offending rows of ``tables`` to ``out`` and count them; clean tables give no rows."""
+    bad = validation.quarantine_rows(tables)
+    bad.write.partitionBy("table_name").parquet(out)
+    return validation.quarantine_summary(spark.read.schema(bad.schema).parquet(out))
 
 
 def outcome_label(spark: SparkSession, folder: str) -> DataFrame:

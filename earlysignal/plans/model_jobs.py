@@ -26,8 +26,7 @@ def _trained(spark: SparkSession, folder: str, out: str) -> modeling.TrainedMode
     tm.logistic.numeric.to_frame(spark).write.mode("overwrite").parquet(f"{out}/logistic_numeric_stats")
     tm.logistic.categories.to_frame(spark).write.mode("overwrite").parquet(f"{out}/logistic_categories")
     tm.logistic.coefficients().write.mode("overwrite").parquet(f"{out}/logistic_coefficients")
-    tm.boosted.model.write().overwrite().save(f"{out}/boosted_model")
-    tm.boosted.round_auc.write.mode("overwrite").parquet(f"{out}/boosted_round_auc")
+    tm.boosted.save(f"{out}/boosted_model")
     tm.scores.write.mode("overwrite").parquet(f"{out}/scores")
     return tm
 
@@ -46,8 +45,7 @@ def logistic_model(spark: SparkSession, folder: str) -> DataFrame:
 def _boosted(spark: SparkSession, folder: str, out: str):
     boosted, sigmoid, raw, calibrated = modeling.train_boosted_only(
         features.feature_table(load_course_tables(spark, folder)), max_rounds=ROUNDS)
-    boosted.model.write().overwrite().save(f"{out}/boosted_model")
-    boosted.round_auc.write.parquet(f"{out}/round_auc")
+    boosted.save(f"{out}/boosted_model")
     spark.createDataFrame([(sigmoid.a, sigmoid.b)], "a DOUBLE, b DOUBLE").write.parquet(f"{out}/sigmoid")
     return boosted, raw, calibrated
 

@@ -15,13 +15,18 @@ from earlysignal.config import DEFAULT_CONFIG, FeatureConfig
 from earlysignal.operators import activity, catalog, features, literature, profiling, validation
 from earlysignal.plans.feature_jobs import build_feature_store
 from earlysignal.sources import load_course_tables, new_run_dir, shared_dir
+from earlysignal.sources.csv_ingest import CSV_OPTIONS
 from earlysignal.sources.storage import list_dirs, path_exists
 from earlysignal.sources.tables import CourseTables, load_table
 
 
 def table_fingerprint(df: DataFrame) -> DataFrame:
-    """One row: row count and an order-independent digest (sum of 64-bit row hashes, as a decimal)."""
-    h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(20,0)")
+    """One row: row count and an order-independent digest (sum of 64-bit row hashes, as a decimal).
+
+    The hash function skips NULLs, so each column's NULL flag is hashed too: a
+    value that moves to a neighbouring column changes the digest.
+    """
+    h = F.xxhash64(*[x for c in df.columns for x in (F.col(c).isNull(), F.col(c))]).cast("decimal(20,0)")
     return df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(h), F.lit(0)).cast("string").alias("digest"))
 
 
@@ -98,8 +103,8 @@ def export_report_tables(spark: SparkSession, folder: str, out: str) -> DataFram
     rows = []
     for name in REPORT_TABLES:
         path = f"{out.rstrip('/')}/{name}"
-        frames[name].coalesce(1).write.mode("overwrite").option("header", True).csv(path)
-        written = spark.read.option("header", True).option("multiLine", True).csv(path).count()
+        frames[name].write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        written = spark.read.options(**CSV_OPTIONS).option("multiLine", True).csv(path).count()
         rows.append((name, written))
     ft.unpersist()
     return spark.createDataFrame(rows, "table_name STRING, rows BIGINT")
@@ -109,25 +114,27 @@ def report_table_export(spark: SparkSession, folder: str) -> DataFrame:
     return export_report_tables(spark, folder, new_run_dir(spark, "report_tables"))
 
 
-def compact_click_log(spark: SparkSession, clicks: DataFrame, out: str, partitions: int = 64) -> DataFrame:
+def compact_click_log(spark: SparkSession, clicks: DataFrame, out: str) -> DataFrame:
     """Write the click log without exact repeats, partitioned by cohort, as a new version; return it.
 
-    Readers follow ``_current``, which names the newest complete version, so
-    replacing the output is atomic for them. Rows are spread by cohort and
-    day, so a heavy cohort still writes from many tasks.
+    Readers take the newest version that is complete, so a new one replaces the
+    old at the moment its last file is in place, and one that was interrupted
+    is never read. The number of writing tasks follows the size of the log, and
+    a large cohort is split over several of them.
     """
     out = out.rstrip("/")
-    version = f"v{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     distinct = clicks.dropDuplicates()
-    (distinct.repartition(partitions, "code_module", "code_presentation", "date")
-     .sortWithinPartitions("code_module", "code_presentation")
+    (distinct.hint("rebalance", "code_module", "code_presentation")
      .write.partitionBy("code_module", "code_presentation").parquet(f"{out}/{version}"))
-    spark.createDataFrame([(version,)], "version STRING").coalesce(1).write.mode("overwrite").json(f"{out}/_current")
     return read_compacted(spark, out)
 
 
 def read_compacted(spark: SparkSession, out: str) -> DataFrame:
-    version = spark.read.json(f"{out.rstrip('/')}/_current").first()["version"]
+    complete = [v for v in list_dirs(spark, out) if path_exists(spark, f"{out.rstrip('/')}/{v}/_SUCCESS")]
+    if not complete:
+        raise FileNotFoundError(f"no complete version of the click log in {out}")
+    version = max(complete)
     df = spark.read.parquet(f"{out.rstrip('/')}/{version}")
     return df.select("code_module", "code_presentation", "id_student", "id_site", "date", "sum_click", "load_ts")
 

@@ -13,6 +13,10 @@ from pyspark.sql.types import StructType
 
 from earlysignal.sources.tables import COURSE_TABLES
 
+# Headed CSV whose values survive a round trip: surrounding white space, quotes and line breaks are kept.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"',
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 # Column types of the six course tables.
 COURSE_SCHEMAS: dict[str, str] = {
     "student_info": (
@@ -36,7 +40,7 @@ COURSE_SCHEMAS: dict[str, str] = {
 def read_typed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one headed CSV folder and return table ``name`` with its declared column types."""
     schema = StructType.fromDDL(COURSE_SCHEMAS[name])
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", True).option("inferSchema", False).csv(path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV export of {name} at {path} lacks columns {missing}")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.oracle import canonical
 from earlysignal.config import KEY
 from earlysignal.operators import features, models, preprocess, sampling
 from earlysignal.operators.evaluation import roc_auc
@@ -80,15 +83,32 @@ def test_sigmoid_matches_direct_fit(spark):
     assert fit.a == pytest.approx(a, abs=1e-5) and fit.b == pytest.approx(b, abs=1e-5)
 
 
-def test_boosted_learns_signal(spark, split_features):
+def test_boosted_trees_learn_keep_the_best_round_and_reload(spark, split_features):
     train = split_features.where(F.col("split") == "train")
     hold = sampling.calibration_holdout(train)
     tagged = train.join(hold.select(*KEY, "part"), list(KEY))
-    fit = models.fit_boosted(tagged.where("part = 'core'"), tagged.where("part = 'calibration'"))
-    assert 1 <= fit.rounds <= 500
-    scored = fit.score(split_features.where(F.col("split") == "validation")).withColumn("model", F.lit("b"))
-    auc = roc_auc(scored, ["model"]).first().roc_auc
-    assert auc > 0.6
+    calibration = tagged.where("part = 'calibration'")
+    fit = models.fit_boosted(tagged.where("part = 'core'"), calibration, max_rounds=30)
+    held = split_features.where(F.col("split") == "validation")
+
+    by_round = {r["round"]: r.roc_auc for r in fit.round_auc.collect()}
+    assert set(by_round) == set(range(1, 31))
+    assert fit.rounds == min(r for r, auc in by_round.items() if auc == max(by_round.values()))
+
+    # the looked-up outputs equal those of each tree on its own
+    looked_up = {tuple(r)[:3]: r._contrib for r in fit.tree_outputs(held, KEY, 30).collect()}
+    vectors = fit._vectors(held, KEY).cache()
+    for i in (0, 13, 29):
+        tree = fit.model.trees[i].copy().setFeaturesCol("_fv").setPredictionCol("_p")
+        for r in tree.transform(vectors).select(*KEY, "_p").collect():
+            assert looked_up[tuple(r)[:3]][i] == pytest.approx(r._p * fit.model.treeWeights[i], abs=1e-12)
+
+    scored = fit.score(held)
+    assert roc_auc(scored.withColumn("model", F.lit("b")), ["model"]).first().roc_auc > 0.6
+    path = tempfile.mkdtemp(prefix="boosted-") + "/fit"
+    fit.save(path)
+    again = models.load_boosted(spark, path).score(held)
+    assert canonical(again.collect()) == canonical(scored.collect())
 
 
 def test_presentation_cv_holds_out_each_run_once(spark, sf01):

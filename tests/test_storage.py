@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.oracle import canonical
 from earlysignal.operators import activity, features, literature
-from earlysignal.plans import storage_jobs
+from earlysignal.plans import feature_jobs, storage_jobs
 from earlysignal.sources import load_course_tables
-from earlysignal.sources.csv_ingest import read_typed_csv
-from earlysignal.sources.tables import COURSE_TABLES, load_table
+from earlysignal.sources.csv_ingest import COURSE_SCHEMAS, CSV_OPTIONS, read_typed_csv
+from earlysignal.sources.tables import COURSE_TABLES, CourseTables, load_table
 from earlysignal.streaming.activity_state import ActivityStateStore
 from earlysignal.streaming.activity_stream import start_activity_stream
 from earlysignal.streaming.upsert import upsert_by_landing_day
@@ -49,6 +49,37 @@ def test_compaction_is_idempotent(spark, sf001):
     assert canonical(twice.collect()) == canonical(once.collect())
 
 
+def test_unfinished_compaction_is_not_read(spark, sf001):
+    out = tempfile.mkdtemp(prefix="compact-")
+    done = storage_jobs.compact_click_log(spark, load_table(spark, sf001, "student_vle"), out)
+    os.makedirs(f"{out}/v99999999999999999999-stopped")  # newer, but its last file is missing
+    assert storage_jobs.read_compacted(spark, out).count() == done.count() > 0
+
+
+def test_fingerprint_sees_a_value_move_to_another_column(spark):
+    rows = [spark.createDataFrame([r], "a STRING, b STRING") for r in ((None, "-20"), ("-20", None))]
+    digests = {storage_jobs.table_fingerprint(df).first().digest for df in rows}
+    assert len(digests) == 2
+
+
+def test_clean_inputs_give_an_empty_quarantine(spark, sf001):
+    tables = load_course_tables(spark, sf001)
+    clean = CourseTables(**{n: df.limit(0) for n, df in tables.as_dict().items()})
+    assert feature_jobs.quarantine_inputs(spark, clean, tempfile.mkdtemp(prefix="bad-") + "/rows").collect() == []
+
+
+def test_csv_round_trip_keeps_every_value(spark, sf001):
+    out = tempfile.mkdtemp(prefix="csv-")
+    odd = spark.createDataFrame([(-1, "X", "2020A", ' a "b", c ', None, 3, "line\nbreak "), (-2, "X", " ", "back\\slash", 1, None, None)], COURSE_SCHEMAS["vle"])
+    for n in COURSE_TABLES:
+        df = load_table(spark, sf001, n)
+        df = df.unionByName(odd) if n == "vle" else df
+        df.write.options(**CSV_OPTIONS).csv(f"{out}/{n}")
+        blank = {f.name: F.when(F.col(f.name) != "", F.col(f.name)) for f in df.schema if f.dataType.simpleString() == "string"}
+        want, got = df.withColumns(blank), read_typed_csv(spark, f"{out}/{n}", n).withColumns(blank)  # CSV has one empty field for NULL and ""
+        assert canonical(got.collect()) == canonical(want.select(*got.columns).collect()), n
+
+
 def test_upsert_equals_batch_and_redo_is_safe(spark, sf01):
     clicks, vle = load_table(spark, sf01, "student_vle"), load_table(spark, sf01, "vle")
     store = ActivityStateStore(spark, tempfile.mkdtemp(prefix="upsert-"), vle)
