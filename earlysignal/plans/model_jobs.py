@@ -7,6 +7,8 @@ run folder under the session's checkpoint folder and returns a DataFrame.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,9 +115,14 @@ def submission_report(spark: SparkSession, folder: str) -> DataFrame:
     stored_dir = f"{out}/feature_store"
     features.feature_table(tables).write.mode("overwrite").parquet(f"{stored_dir}/features")
     ft = spark.read.parquet(f"{stored_dir}/features")
-    tm = modeling.train_models(ft, max_rounds=ROUNDS)
+    inputs = modeling.model_inputs(ft)
+    with ThreadPoolExecutor(max_workers=1) as pool:  # the folds are fitted beside the main models
+        folds = pool.submit(modeling.cross_validate, inputs, max_rounds=ROUNDS)
+        tm = modeling.train_models(ft, max_rounds=ROUNDS, inputs=inputs)
+        _, fold_metrics = folds.result()
+    fold_metrics.write.parquet(f"{out}/fold_metrics")
+    fold_metrics = spark.read.parquet(f"{out}/fold_metrics")
     sweep, best, comparison = modeling.evaluate_trained(tm.scores)
-    _, fold_metrics = modeling.cross_validate(tm.inputs, max_rounds=ROUNDS)
     report = {
         "class_balance": profiling.class_balance(ft),
         "row_count_audit": validation.row_count_audit(tables),

@@ -45,9 +45,13 @@ class TrainedModels:
 
 def train_models(
     features: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG, seed: int = DEFAULT_SEED, max_rounds: int = DEFAULT_ROUNDS,
+    inputs: DataFrame | None = None,
 ) -> TrainedModels:
-    """Fit logistic (train rows), boosted trees (core rows) and the sigmoid (calibration rows); score validation and test."""
-    inputs = model_inputs(features, seed)
+    """Fit logistic (train rows), boosted trees (core rows) and the sigmoid (calibration rows); score validation and test.
+
+    ``inputs`` may hold the result of ``model_inputs`` where other fits share it.
+    """
+    inputs = model_inputs(features, seed) if inputs is None else inputs
     train = inputs.where(F.col("split") == "train")
     evaluated = inputs.where(F.col("split").isin("validation", "test"))
     core, cal = train.where(F.col("part") == "core"), train.where(F.col("part") == "calibration")
