@@ -9,7 +9,11 @@ from earlysignal.sources.storage import new_run_dir
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the session's shared folder and read again: later steps never compute it anew."""
+    """``df`` written to the session's shared folder and read again: later steps never compute it anew.
+
+    Sums that are joined back to their rows are stored too. The join then
+    deals out both sides itself, and Spark can split a key with very many rows.
+    """
     path = f"{new_run_dir(df.sparkSession, 'corpus')}/{name}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

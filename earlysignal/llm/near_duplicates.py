@@ -144,7 +144,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # candidates: class representatives that share a band with another one
     members = described.join(classes.select(F.col("class").alias("doc"), *same_set), ["doc", *same_set], "left_semi").dropDuplicates(["doc"])
     entries = members.select("doc", F.explode("bands").alias("band"))
-    crowded = entries.groupBy("band").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low != high").select("band")
+    crowded = stored(entries.groupBy("band").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low != high").select("band"), "crowded")
     entries = stored(entries.join(crowded, "band", "left_semi"), "bands")
     candidates = stored(entries.select("doc").distinct(), "candidates")
     sets = stored(source.join(candidates, "doc", "left_semi").mapInArrow(_sets, f"doc {kind}, shingles array<bigint>").dropDuplicates(["doc"]), "sets")
@@ -162,7 +162,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # first links: each bucket's member with the fewest shingles of its own, relative to its size, against all others
     centre = entries.groupBy("band").agg(F.min_by(F.struct("doc", "n", "planes", "reach"), F.struct(F.col("n") - F.col("reach"), "doc")).alias("c"))
-    centre = centre.select("band", F.col("c.doc").alias("a"), F.col("c.n").alias("n_a"), F.col("c.planes").alias("planes_a"), F.col("c.reach").alias("reach_a"))
+    centre = stored(centre.select("band", F.col("c.doc").alias("a"), F.col("c.n").alias("n_a"), F.col("c.planes").alias("planes_a"), F.col("c.reach").alias("reach_a")), "centres")
     stars = entries.join(centre, "band").filter((F.col("a") != F.col("doc")) & fits).select("a", F.col("doc").alias("b")).distinct()
     links = stored(_confirmed(stars, sets), "stars")
     parts = stored(connected_components(links), "parts")

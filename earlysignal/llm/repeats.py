@@ -71,14 +71,14 @@ def corpus_paths(docs: DataFrame, values: Values, length: int, core: int) -> Dat
 def shared_paths(found: DataFrame, in_other_documents: bool) -> DataFrame:
     """Paths whose core recurs; with ``in_other_documents``, in another document."""
     recurs = F.min("doc") < F.max("doc") if in_other_documents else F.count("*") > 1
-    cores = found.groupBy("core").agg(recurs.alias("recurs")).filter("recurs").select("core")
+    cores = stored(found.groupBy("core").agg(recurs.alias("recurs")).filter("recurs").select("core"), "cores")
     return stored(found.join(cores, "core", "left_semi"), "shared")
 
 
 def distinct_paths(shared: DataFrame) -> DataFrame:
     """One row per distinct path: its first occurrence, how often it occurs, and whether its core has other paths too."""
     entries = stored(shared.groupBy("core", "path").agg(F.count("*").alias("n"), F.min(F.struct("doc", "start", "windows")).alias("at")), "entries")
-    several = entries.groupBy("core").agg(F.min("path").alias("low"), F.max("path").alias("high")).filter("low != high").select("core", F.lit(True).alias("branches"))
+    several = stored(entries.groupBy("core").agg(F.min("path").alias("low"), F.max("path").alias("high")).filter("low != high").select("core", F.lit(True).alias("branches")), "branching")
     return entries.join(several, "core", "left").select("core", "path", "n", "at.*", F.coalesce("branches", F.lit(False)).alias("branches"))
 
 

@@ -64,7 +64,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     opened = repeats.gather(entries.filter("branches").select("doc", F.col("start").alias("first"), (F.col("start") + F.col("windows")).alias("last")))
     edges = repeats.stored(_edges(docs, opened), "edges")
-    earliest = edges.groupBy("edge", "proof").agg(F.min("doc").alias("owner"), F.max("doc").alias("last")).filter("owner < last").drop("last")
+    earliest = repeats.stored(edges.groupBy("edge", "proof").agg(F.min("doc").alias("owner"), F.max("doc").alias("last")).filter("owner < last").drop("last"), "earliest")
     single = edges.join(earliest, ["edge", "proof"]).filter("doc > owner").select("doc", F.col("at").alias("first"), (F.col("at") + WINDOW).alias("last"))
     return repeats.gather(whole.union(single))
 

@@ -91,7 +91,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     opened = repeats.gather(entries.filter("branches").select("doc", F.col("start").alias("first"), (F.col("start") + F.col("windows")).alias("last")))
     suffixes = repeats.stored(_sorted_suffixes(docs, opened), "suffixes")
     near, single = suffixes.filter("digest is null"), suffixes.filter("digest is not null")
-    elsewhere = single.groupBy("digest", "proof").agg(F.count("*").alias("n")).filter("n > 1").select("digest", "proof")
+    elsewhere = repeats.stored(single.groupBy("digest", "proof").agg(F.count("*").alias("n")).filter("n > 1").select("digest", "proof"), "elsewhere")
     far = single.join(elsewhere, ["digest", "proof"], "left_semi")
     columns = ["doc", "first", "last"]
     return repeats.gather(whole.union(near.select(columns)).union(far.select(columns)))
