@@ -32,7 +32,7 @@ MEMORY_PIECES = 1_000_000
 
 _WORD_END = "</w>"
 #: White space by the Unicode property; str.split() also cuts at the separators 0x1C to 0x1F.
-_SPACE = regex.compile(r"[\t-\r \x85\xa0  -     　]+")
+_SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 
 
