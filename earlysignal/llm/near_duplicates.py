@@ -4,8 +4,10 @@ A document is its set of distinct five-word shingles. Documents with equal sets
 are one class, which a single member represents from then on. Of each set 448
 hash minima are taken; bands of five find candidates, and the two lowest bits
 of every minimum, packed into words, estimate the similarity of a pair by
-counting equal bits, corrected for those that agree by chance. Pairs that may
-reach the threshold are confirmed by intersecting the full sets.
+counting equal bits, corrected for those that agree by chance. A second, exact
+bound comes from a parity map of each set: two maps differ in no more bits than
+their sets differ in shingles. Pairs that may reach the threshold are confirmed
+by intersecting the full sets.
 
 Large groups never expand into all pairs. Each bucket is first compared with
 its least individual member, usually the common original. What then stays
@@ -42,6 +44,8 @@ MINIMA = 448
 LOW_BITS = 2
 #: A pair is confirmed on full sets unless its estimate lies this far (over four standard deviations) below the threshold.
 ESTIMATE_SLACK = 0.1
+#: Bits of a parity map, as packed words; each bit tells whether an odd number of shingles falls on it.
+MAP_WORDS = 16
 
 _PLANE_WORDS = -(-MINIMA // 64)
 _FACTORS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
@@ -80,6 +84,13 @@ def _planes(minima: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=2, bitorder="little").view(np.int64).reshape(len(minima), -1)
 
 
+def _parity_maps(hashes: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """MAP_WORDS packed words for each row's set."""
+    bits = np.zeros(n_rows * MAP_WORDS * 64, np.uint8)
+    np.bitwise_xor.at(bits, rows * (MAP_WORDS * 64) + (hashes % np.uint64(MAP_WORDS * 64)).astype(np.int64), np.uint8(1))
+    return np.packbits(bits, bitorder="little").view(np.int64).reshape(n_rows, MAP_WORDS)
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, data, offsets in steps(batch):
@@ -100,6 +111,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({
                 "doc": part.column(0), "n": pa.array(sizes, pa.int64()), "print1": pa.array(prints[:, 0].view(np.int64)), "print2": pa.array(prints[:, 1].view(np.int64)),
                 "bands": pa.array(list(bands), pa.list_(pa.int64())), "planes": pa.array(list(planes), pa.list_(pa.int64())),
+                "parity": pa.array(list(_parity_maps(hashes, rows, len(part))), pa.list_(pa.int64())),
             })
 
 
@@ -124,6 +136,11 @@ def _estimate(a: Column, b: Column) -> Column:
     return (1 - sum(words[1:], words[0]) / F.lit(float(MINIMA)) - chance) / (1 - chance)
 
 
+def _least_difference(a: Column, b: Column) -> Column:
+    """Shingles that are in one of two sets only, at least."""
+    return sum([F.bit_count(a[w].bitwiseXOR(b[w])) for w in range(MAP_WORDS)], F.lit(0))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     left = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("of_b"))
@@ -137,7 +154,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """For each document the size of its shingle set, its ``component_id`` (the smallest id it is linked with, directly or not) and ``kept``."""
     source = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     kind = source.schema["doc"].dataType.simpleString()
-    described = stored(source.mapInArrow(_describe, f"doc {kind}, n bigint, print1 bigint, print2 bigint, bands array<bigint>, planes array<bigint>"), "signatures")
+    described = stored(source.mapInArrow(_describe, f"doc {kind}, n bigint, print1 bigint, print2 bigint, bands array<bigint>, planes array<bigint>, parity array<bigint>"), "signatures")
     same_set = ["n", "print1", "print2"]
     classes = stored(described.filter("n > 0").groupBy(*same_set).agg(F.min("doc").alias("class")), "classes")
 
@@ -152,17 +169,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # how many shingles of a candidate other candidates have too
     alone = sets.select("doc", F.explode("shingles").alias("s")).groupBy("s").agg(F.count("*").alias("k"), F.min("doc").alias("doc")).filter("k = 1")
     alone = alone.groupBy("doc").agg(F.count("*").alias("alone"))
-    facts = members.select("doc", "n", "planes").join(candidates, "doc", "left_semi").join(alone, "doc", "left")
-    facts = stored(facts.select("doc", "n", "planes", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common")), "facts")
+    facts = members.select("doc", "n", "planes", "parity").join(candidates, "doc", "left_semi").join(alone, "doc", "left")
+    facts = stored(facts.select("doc", "n", "planes", "parity", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common")), "facts")
     # a partner of n' shingles needs 100 * common >= MIN_PERCENT * (n + n' - common), so n' has an upper bound
     reach = F.floor(F.col("common") * (100 + MIN_PERCENT) / F.lit(MIN_PERCENT) - F.col("n") + F.lit(1e-6))
-    entries = entries.join(facts.select("doc", "n", "planes", reach.alias("reach")), "doc")
+    entries = entries.join(facts.select("doc", "n", "planes", "parity", reach.alias("reach")), "doc")
     entries = stored(entries.filter("reach > 0"), "entries")
-    fits = (F.col("n") <= F.col("reach_a")) & (F.col("n_a") <= F.col("reach")) & (_estimate(F.col("planes_a"), F.col("planes")) >= MIN_PERCENT / 100 - ESTIMATE_SLACK)
+    # sets of n and n' shingles that reach the threshold differ in (n + n') * (100 - MIN_PERCENT) / (100 + MIN_PERCENT) at most
+    near = (100 + MIN_PERCENT) * _least_difference(F.col("parity_a"), F.col("parity")) <= (100 - MIN_PERCENT) * (F.col("n_a") + F.col("n"))
+    similar = _estimate(F.col("planes_a"), F.col("planes")) >= MIN_PERCENT / 100 - ESTIMATE_SLACK
+    fits = (F.col("n") <= F.col("reach_a")) & (F.col("n_a") <= F.col("reach")) & near & similar
 
     # first links: each bucket's member with the fewest shingles of its own, relative to its size, against all others
-    centre = entries.groupBy("band").agg(F.min_by(F.struct("doc", "n", "planes", "reach"), F.struct(F.col("n") - F.col("reach"), "doc")).alias("c"))
-    centre = stored(centre.select("band", F.col("c.doc").alias("a"), F.col("c.n").alias("n_a"), F.col("c.planes").alias("planes_a"), F.col("c.reach").alias("reach_a")), "centres")
+    centre = entries.groupBy("band").agg(F.min_by(F.struct("doc", "n", "planes", "parity", "reach"), F.struct(F.col("n") - F.col("reach"), "doc")).alias("c"))
+    centre = stored(centre.select("band", F.col("c.doc").alias("a"), F.col("c.n").alias("n_a"), F.col("c.planes").alias("planes_a"), F.col("c.parity").alias("parity_a"), F.col("c.reach").alias("reach_a")), "centres")
     stars = entries.join(centre, "band").filter((F.col("a") != F.col("doc")) & fits).select("a", F.col("doc").alias("b")).distinct()
     links = stored(_confirmed(stars, sets), "stars")
     parts = stored(connected_components(links), "parts")
@@ -172,7 +192,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     main = placed.groupBy("band", "part").agg(F.count("*").alias("k"), F.min("n").alias("least"), F.max("reach").alias("most"))
     top = main.groupBy("band").agg(F.max_by("part", F.struct("k", "part")).alias("main"), F.count("*").alias("parts"), F.min("least").alias("least"), F.max("most").alias("most")).filter("parts > 1")
     open_ = stored(placed.join(top, "band").filter("reach >= least and n <= most"), "open")
-    rest = open_.filter("part != main").select("band", F.col("doc").alias("a"), F.col("part").alias("part_a"), F.col("n").alias("n_a"), F.col("planes").alias("planes_a"), F.col("reach").alias("reach_a"))
+    rest = open_.filter("part != main").select("band", F.col("doc").alias("a"), F.col("part").alias("part_a"), F.col("n").alias("n_a"), F.col("planes").alias("planes_a"), F.col("parity").alias("parity_a"), F.col("reach").alias("reach_a"))
     more = open_.join(rest, "band").filter((F.col("part") != F.col("part_a")) & ((F.col("part") == F.col("main")) | (F.col("a") < F.col("doc"))) & fits)
     more = more.select(F.least("a", "doc").alias("a"), F.greatest("a", "doc").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
     more = stored(_confirmed(more, sets), "more")

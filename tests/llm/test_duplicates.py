@@ -40,6 +40,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == {d: (len(shingle_set(t)), label[d], label[d] == d) for d, t in rows.items()}
 
 
+def test_parity_maps_never_overstate_a_difference():
+    """Sets that share k of n values differ in 2 * (n - k): maps may differ in fewer bits, not in more."""
+    values = np.random.default_rng(3).integers(0, 2**63, 3000, dtype=np.uint64)
+    for size, shared in ((1, 0), (40, 40), (100, 85), (2000, 1000)):
+        pair = np.concatenate([values[:size], values[size - shared : 2 * size - shared]])
+        maps = near_duplicates._parity_maps(pair, np.repeat([0, 1], size), 2)
+        bits = sum(int(x).bit_count() for x in (maps[0] ^ maps[1]).view(np.uint64))
+        assert bits <= 2 * (size - shared)
+        assert size > 100 or bits >= 1.8 * (size - shared)
+
+
 def test_links_reach_across_a_chain_of_edits(spark):
     """Each text is close to the next one only, and the group still hangs together."""
     words, rows = prose(9, 400), {}
