@@ -11,31 +11,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 DEFAULT_BUCKETS = 256
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def _join_small(df: DataFrame, small: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Left join on ``cols`` (NULL matching NULL) to a table of one row per ``cols``.
 
-    The small side holds at most groups x (2 x buckets + 1) rows. Callers
-    group by a bounded set (models and splits, cohorts, boosting rounds), so
-    it is broadcast; a hot group therefore never lands in a single task.
+    The small side holds at most groups x (2 x buckets + 1) rows. Spark
+    broadcasts it when its measured size allows, and otherwise joins by
+    shuffling and splits a hot group over several tasks.
     """
-    renamed = small
+    right = small
     for c in cols:
-        renamed = renamed.withColumnRenamed(c, f"_k_{c}")
-    right = F.broadcast(renamed)
+        right = right.withColumnRenamed(c, f"_k_{c}")
     cond = F.lit(True)
     for c in cols:
         cond = cond & df[c].eqNullSafe(right[f"_k_{c}"])

@@ -121,7 +121,8 @@ def engagement_percentile_rank(features: DataFrame, cfg: FeatureConfig = DEFAULT
         *COHORT, col,
         F.when(F.col("_size") > 1, F.col("before__n") / (F.col("_size") - 1)).otherwise(F.lit(0.0)).alias("pct_rank"),
     )
-    return features.select(*KEY, col).join(pct, [*COHORT, col], "left").select(*KEY, col, "pct_rank")
+    # many inactive students of a cohort share one number of clicks, so their rows should stay where they are
+    return features.select(*KEY, col).join(broadcast_if_small(pct), [*COHORT, col], "left").select(*KEY, col, "pct_rank")
 
 
 def cohort_engagement_summary(features: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -7,7 +7,7 @@ Layout under the store folder:
 * ``state/v=N``: mergeable per-key aggregates after batch N (sums, first and last
   day, sets of days and sites).
 * ``commits/batch_id=N``: written last; a batch counts as merged only when its
-  marker exists.
+  marker exists. The marker names the source whose batches are numbered.
 
 Merging batch N reads only rows and state of batches before N, and overwrites
 its own outputs, so re-running a batch after a crash between write and commit
@@ -55,9 +55,17 @@ class ActivityStateStore:
         rows = self.spark.read.parquet(f"{self.path}/rows")
         return rows.where(F.col("batch_id").isin(done)).select(*CLICK_COLUMNS)
 
-    def merge(self, clicks: DataFrame, batch_id: int) -> bool:
-        """Merge one batch of raw click rows; returns False when the batch was already committed."""
-        if batch_id in self.committed():
+    def merge(self, clicks: DataFrame, batch_id: int, source: str = "") -> bool:
+        """Merge one batch of raw click rows; returns False when the batch was already committed.
+
+        Batch numbers only tell batches of one ``source`` apart, so a store refuses those of another.
+        """
+        done = self.committed()
+        if done:
+            known = self.spark.read.schema("source STRING").parquet(f"{self.path}/commits/batch_id={done[-1]}").first()["source"]
+            if known != source:
+                raise ValueError(f"the store {self.path} holds the batches of another source; give this one a store of its own")
+        if batch_id in done:
             return False
         cfg = self.cfg
         fresh = clicks.select(*CLICK_COLUMNS).where(in_window("date", cfg)).dropDuplicates(list(CLICK_COLUMNS))
@@ -74,7 +82,7 @@ class ActivityStateStore:
         delta = self._aggregate(enrich(filled, self.vle, cfg))
         merged = self._combine(self._state_before(batch_id), delta)
         merged.write.mode("overwrite").parquet(f"{self.path}/state/v={batch_id}")
-        self.spark.createDataFrame([(batch_id,)], "batch_id BIGINT").write.mode("overwrite").parquet(
+        self.spark.createDataFrame([(source,)], "source STRING").write.mode("overwrite").parquet(
             f"{self.path}/commits/batch_id={batch_id}")
         return True
 

@@ -4,7 +4,8 @@ The click log is read as a file stream; every micro-batch is merged into an
 ``ActivityStateStore`` through ``foreachBatch``. The stream's checkpoint
 records which files each micro-batch holds, and the store records which
 micro-batches are merged, so a stopped query restarts where it left off and
-no row is counted twice. Late rows need no watermark: the state keeps every
+no row is counted twice. A new checkpoint numbers its micro-batches from zero
+again, so it needs a new store; the old one refuses it. Late rows need no watermark: the state keeps every
 distinct window row, and a row merges whenever it lands.
 """
 
@@ -27,7 +28,8 @@ def start_activity_stream(
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        store.merge(batch, int(epoch_id))
+        stream = spark.read.text(f"{checkpoint_dir.rstrip('/')}/metadata").first()["value"]  # the id that a restart keeps
+        store.merge(batch, int(epoch_id), stream)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

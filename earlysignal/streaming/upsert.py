@@ -10,6 +10,10 @@ from earlysignal.sources import new_run_dir
 from earlysignal.sources.tables import load_table
 from earlysignal.streaming.activity_state import ActivityStateStore
 
+#: Commit id of the rows without a landing time; they are merged first.
+NO_LANDING_DAY = -1
+
+
 def landing_day(ts: str = "load_ts") -> F.Column:
     """Number of the UTC calendar day a row landed (days since 1970-01-01), whatever the session time zone."""
     return F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("bigint")
@@ -24,12 +28,17 @@ def upsert_by_landing_day(
     commits already recorded and safely redoes an interrupted one. Returns the
     commit ids merged by this call.
     """
-    tagged = clicks.withColumn("_day", landing_day())
-    days = [r["_day"] for r in tagged.select("_day").distinct().orderBy("_day").collect()]  # one row per day
+    days = [r["day"] for r in clicks.select(landing_day().alias("day")).distinct().orderBy("day").collect()]  # one row per day
     merged = []
+    if days and days[0] is None:
+        days = days[1:]
+        if store.merge(clicks.where(F.col("load_ts").isNull()), NO_LANDING_DAY):
+            merged.append(NO_LANDING_DAY)
     for i in range(0, len(days), days_per_commit):
         chunk = days[i:i + days_per_commit]
-        batch = tagged.where(F.col("_day").between(chunk[0], chunk[-1]))
+        # a range of the stored column, so that the scan skips files and row groups of other days
+        start, end = (F.timestamp_seconds(F.lit(day * 86400)) for day in (chunk[0], chunk[-1] + 1))
+        batch = clicks.where((F.col("load_ts") >= start) & (F.col("load_ts") < end))
         if store.merge(batch, chunk[-1]):
             merged.append(chunk[-1])
     return merged

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.oracle import canonical
@@ -117,6 +119,18 @@ def test_stream_survives_restart(spark, sf001):
     q, store = start_activity_stream(spark, f"{run}/landing/*", clicks.schema, vle, f"{run}/store", f"{run}/checkpoint")
     q.awaitTermination()
     assert canonical(store.features().collect()) == canonical(activity.activity_features(clicks, vle).collect())
+    # with a new checkpoint the numbers start again, so its rows would be taken for batches merged before
+    with pytest.raises(StreamingQueryException, match="another source"):
+        q, _ = start_activity_stream(spark, f"{run}/landing/*", clicks.schema, vle, f"{run}/store", f"{run}/new-checkpoint")
+        q.awaitTermination()
+
+
+def test_rows_without_landing_time_are_merged(spark, sf001):
+    clicks, vle = load_table(spark, sf001, "student_vle"), load_table(spark, sf001, "vle")
+    clicks = clicks.withColumn("load_ts", F.when(F.col("id_student") % 3 != 0, F.col("load_ts")))
+    store = ActivityStateStore(spark, tempfile.mkdtemp(prefix="upsert-"), vle)
+    assert upsert_by_landing_day(store, clicks, days_per_commit=700)[0] == -1
+    assert canonical(store.features().collect()) == canonical(activity.activity_features(clicks, vle).collect())
 
 
 def test_csv_reader_selects_by_header(spark):
@@ -130,8 +144,6 @@ def test_csv_reader_selects_by_header(spark):
     rows = sorted(read_typed_csv(spark, path, "student_registration").collect(), key=lambda r: r.id_student)
     assert rows[0].id_student == 7 and rows[0].date_registration == "-45.0" and rows[0].date_unregistration is None
     assert rows[1].date_registration == "?"
-    import pytest
-
     bad = os.path.join(d, "vle")
     os.makedirs(bad)
     with open(os.path.join(bad, "part-0.csv"), "w") as fh:
