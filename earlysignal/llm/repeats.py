@@ -8,8 +8,8 @@ document, apart from its two ends. Three steps follow:
 1. paths whose core occurs once in the corpus are set aside;
 2. a path that recurs as a whole is one entry of the graph, however often it
    occurs, and all its windows recur;
-3. where different paths share a core, the passage ends or branches. One
-   occurrence of each such path is opened, window by window.
+3. where different paths share a core, the passage ends or branches. Such paths
+   are opened, window by window, where they first occur.
 """
 
 from __future__ import annotations

@@ -59,10 +59,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """(doc, places): word ranges that a document of smaller id holds too; ``docs`` has the columns doc and text."""
     shared = repeats.shared_paths(repeats.corpus_paths(docs, word_values, WINDOW, CORE), in_other_documents=True)
     entries = repeats.stored(repeats.distinct_paths(shared), "distinct")
-    owner = entries.filter("n > 1").select("core", "path", F.col("doc").alias("owner"))
-    whole = shared.join(owner, ["core", "path"]).filter("doc > owner").select("doc", F.col("start").cast("bigint").alias("first"), (F.col("start") + F.col("windows") - 1 + WINDOW).cast("bigint").alias("last"))
-
-    opened = repeats.gather(entries.filter("branches").select("doc", F.col("start").alias("first"), (F.col("start") + F.col("windows")).alias("last")))
+    owner = entries.filter("n > 1").select("core", "path", F.col("doc").alias("owner"), "branches")
+    again = shared.join(owner, ["core", "path"])
+    whole = again.filter("doc > owner").select("doc", F.col("start").cast("bigint").alias("first"), (F.col("start") + F.col("windows") - 1 + WINDOW).cast("bigint").alias("last"))
+
+    # an earlier document may hold some windows of a path, so all its occurrences in its own first document are opened
+    within = again.filter("branches AND doc = owner").select("doc", "start", "windows")
+    branching = entries.filter("branches AND n = 1").select("doc", "start", "windows").union(within)
+    opened = repeats.gather(branching.select("doc", F.col("start").alias("first"), (F.col("start") + F.col("windows")).alias("last")))
     edges = repeats.stored(_edges(docs, opened), "edges")
     earliest = repeats.stored(edges.groupBy("edge", "proof").agg(F.min("doc").alias("owner"), F.max("doc").alias("last")).filter("owner < last").drop("last"), "earliest")
     single = edges.join(earliest, ["edge", "proof"]).filter("doc > owner").select("doc", F.col("at").alias("first"), (F.col("at") + WINDOW).alias("last"))

@@ -81,8 +81,17 @@ def test_components_of_random_links(spark):
     assert got == label
 
 
+def passages_that_recur_within_a_document() -> dict[int, str]:
+    """Pairs of documents: the second one repeats a passage that the first one holds in part."""
+    rows = {}
+    for i in range(6):
+        shared, tail, other = prose(100 + i, 200), prose(200 + i, 100), prose(300 + i, 100)
+        rows |= {100 + 2 * i: " ".join(shared + tail), 101 + 2 * i: " ".join((shared + other) * 2)}
+    return rows
+
+
 def test_repeated_passages_equal_brute_force(spark):
-    rows = texts()
+    rows = texts() | passages_that_recur_within_a_document()
     words = {d: SPACES.findall(t or "") for d, t in rows.items()}
     first: dict[tuple, int] = {}
     for d in sorted(words):
@@ -92,7 +101,7 @@ def test_repeated_passages_equal_brute_force(spark):
     for d, w in words.items():
         gone = {i + k for i in range(len(w) - 49) if first[tuple(w[i : i + 50])] < d for k in range(50)}
         want[d] = (len(w), len(gone), digest(" ".join(x for i, x in enumerate(w) if i not in gone).encode()))
-    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in substring_dedup.remove_repeated_passages(documents(spark)).collect()}
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in substring_dedup.remove_repeated_passages(documents(spark, rows)).collect()}
     assert got == want and any(n for _, n, _ in want.values())
 
 
