@@ -22,8 +22,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: A candidate: at least sixteen letters, digits and joining marks in a row, one of them a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=\-])(?=[A-Za-z+/_=\-]*+[0-9])[A-Za-z0-9+/_\-]{16,}+=*+"
+#: A candidate: at least sixteen letters, digits and joining marks in a row, one of them a digit. Equals signs
+#: belong to it as padding at its end, not where a value follows them.
+CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*+[0-9])[A-Za-z0-9+/_\-]{16,}+(?:=++(?![A-Za-z0-9+/_\-]))?+"
+#: What stands between a name and the value assigned to it.
+ASSIGNMENT = r"^[\"']?\s*[:=]\s*[\"']?$"
 #: Characters before and after a candidate whose words count as neighbours.
 NEAR = 48
 #: Share of trees from which a candidate counts as a secret, and what replaces it.
@@ -53,7 +56,7 @@ def features(value: Column, before: Column, after: Column) -> Column:
         "distinct": F.size(F.array_distinct(F.split(F.lower(value), ""))) / F.least(size, F.lit(16.0)),
         "digits": F.length(F.regexp_replace(value, "[^0-9]+", "")) / size,
         "dictionary": 1 - F.length(F.regexp_replace(value, _DICTIONARY, "")) / size,
-        "in_path": flag(before.rlike(r"(://|[/\\.~])[^\s\"']*$") | value.rlike("/.*[/_]") | after.rlike(r"^(/|\.[a-z])")),
+        "in_path": flag(before.rlike(r"(://|[/\\.~])[^\s\"'=]*$") | value.rlike("/.*[/_]") | after.rlike(r"^(/|\.[a-z])")),
         "assigned": flag(before.rlike(r"[:=][^A-Za-z0-9]{0,8}$")),
         "credential_near": flag(before.rlike(_CREDENTIAL_WORDS)),
         "other_near": flag(before.rlike(_OTHER_WORDS)),
@@ -132,7 +135,9 @@ def _candidates(text: Column) -> Column:
     """Array of (value, before, after) in text order."""
     values = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
     between = F.split(text, CANDIDATE)
-    near = F.transform(values, lambda v, i: F.struct(v.alias("value"), F.right(between[i], F.lit(NEAR)).alias("before"), F.left(between[i + 1], F.lit(NEAR)).alias("after")))
+    # a long name with a digit is a candidate too, and still names the value assigned to it
+    named = lambda i: F.when(between[i].rlike(ASSIGNMENT), F.concat(F.coalesce(F.get(values, i - 1), F.lit("")), between[i])).otherwise(between[i])
+    near = F.transform(values, lambda v, i: F.struct(v.alias("value"), F.right(named(i), F.lit(NEAR)).alias("before"), F.left(between[i + 1], F.lit(NEAR)).alias("after")))
     return F.when(text.rlike(CANDIDATE), near)
 
 
