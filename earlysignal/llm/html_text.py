@@ -45,9 +45,9 @@ _INLINE = frozenset((
     "time", "tt", "u", "var", "wbr",
 ))
 _VOID = frozenset(("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"))
-#: Words in a class, id or role that mark an element as no part of an article.
+#: Words in a class, id or role that mark an element as no part of an article. After has-, no- or with- they describe a layout.
 _ASIDE_WORDS = re.compile(
-    r"(?:class|id|role|aria-label)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|"
+    r"(?:class|id|role|aria-label)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?<!\bhas[-_])(?<!\bno[-_])(?<!\bwith[-_])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|"
     r"popup|modal|newsletter|subscribe|subscription|signup|login|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side-bar|footer|masthead|topbar|"
     r"comments?|comment-?list|disqus|replies|respond|share|sharing|social|related|recommended|widgets?|pagination|pager|search|complementary|contentinfo)(?![a-z])",
     re.I,
@@ -55,12 +55,16 @@ _ASIDE_WORDS = re.compile(
 
 
 def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """(text, characters outside links, whether inside a marked article) of each line of a page."""
+    """(text, characters outside links, mark) of each line of a page.
+
+    The mark is 2 inside an article, 1 inside an article within an element that looks like an aside, and 0 elsewhere.
+    """
     lines: list[str] = []
     plain: list[int] = []
-    marked: list[bool] = []
+    marked: list[int] = []
     parts: list[str] = []
-    open_tags: list[tuple[str, int]] = []  # name; 1: no part of an article, 2: article, 0: neither
+    open_tags: list[tuple[str, int]] = []  # name; 1: no part of an article, 2: article, 3: article within an aside, 0: neither
+    around: list[int] = []  # asides open around each article of kind 3
     aside = article = links = linked = at = 0
 
     def end_line() -> None:
@@ -68,7 +72,7 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
         text = " ".join(html.unescape("".join(parts)).split())
         lines.append(text)
         plain.append(max(0, len(text) - linked))
-        marked.append(article > 0)
+        marked.append(1 if around else 2 * (article > 0))
         parts.clear()
         linked = 0
 
@@ -91,22 +95,28 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
         if name in _VOID:
             continue
         if not tag["end"]:
-            kind = 2 if name in _ARTICLE else int(name in _ASIDE or (name == "header" and not article) or bool(tag["attrs"] and name not in ("html", "body") and _ASIDE_WORDS.search(tag["attrs"])))
-            if kind == 2 and aside and not any(k == 1 and n not in _ASIDE | {"header"} for n, k in open_tags):
-                while any(k == 1 for _, k in open_tags):  # an article ends a menu or header left open before it
-                    open_tags.pop()
+            kind = 2 if name in _ARTICLE else int(name in _ASIDE or (name == "header" and not (article or around)) or bool(tag["attrs"] and name not in ("html", "body") and _ASIDE_WORDS.search(tag["attrs"])))
+            if kind == 2 and aside:
+                if any(k == 1 and n not in _ASIDE | {"header"} for n, k in open_tags):
+                    kind = 3
+                    around.append(aside)
+                else:
+                    while any(k == 1 for _, k in open_tags):  # an article ends a menu or header left open before it
+                        open_tags.pop()
                 aside = 0
             if kind == 1 and not aside:
                 parts and end_line()
                 lines += [""] * WINDOW
                 plain += [0] * WINDOW
-                marked += [article > 0] * WINDOW
+                marked += [0] * WINDOW
             open_tags.append((name, kind))
             aside, article, links = aside + (kind == 1), article + (kind == 2), links + (name == "a")
         elif any(n == name for n, _ in open_tags[::-1]):
             while True:
                 closed, kind = open_tags.pop()
                 aside, article, links = aside - (kind == 1), article - (kind == 2), links - (closed == "a")
+                if kind == 3:
+                    aside = around.pop()
                 if closed == name:
                     break
     take(page[at:])
@@ -128,15 +138,14 @@ def main_text(page: str | None, window: int = WINDOW) -> str:
         return ""
     lines, plain, marked = page_lines(page)
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-    if (lengths * marked).any():
-        found = stretches(lengths * marked, window)
-        inside = marked
-    else:
-        found = stretches(lengths, window)
-        weights = [int(plain[a:b].sum()) for a, b in found]
+    # an article in what looks like an aside is a teaser or comment, unless the page has no other and less text around it
+    level = 2 if lengths[marked == 2].any() else int(plain[marked == 1].sum() > plain[marked == 0].sum())
+    inside = marked == level
+    found = stretches(lengths * inside, window)
+    if not level:
+        weights = [int((plain * inside)[a:b].sum()) for a, b in found]
         least = max(weights, default=0) * NEIGHBOUR_SHARE
         found = [s for s, w in zip(found, weights) if w >= least and w]
-        inside = np.ones(len(lines), np.bool_)
     return " ".join([lines[i] for a, b in found for i in range(a, b) if lines[i] and inside[i]])
 
 
