@@ -2,11 +2,12 @@
 
 Markup is stripped so that each block element becomes a line; what can never
 belong to an article (menus, forms, scripts, sidebars, notices and the like)
-leaves a gap of empty lines. Text lengths are summed over a sliding window of
-lines. The sum surges where running text begins and dives to nothing where it
-ends; the text between such points is a stretch. If the page marks its article,
-all stretches in it are kept. Otherwise the stretch with most text outside
-links is the article, with its neighbours of comparable weight.
+leaves a gap of empty lines, unless it stands between paragraphs of one block.
+Text lengths are summed over a sliding window of lines. The sum surges where
+running text begins and dives to nothing where it ends; the text between such
+points is a stretch. If the page marks its article, all stretches in it are
+kept. Otherwise the stretch with most text outside links is the article, with
+its neighbours of comparable weight.
 
 Defined cases: a null, empty or text-free page gives an empty text. Unclosed
 elements end with the element around them. Rows repeat as they come; input
@@ -44,6 +45,11 @@ _INLINE = frozenset((
     "kbd", "label", "mark", "q", "rb", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
     "time", "tt", "u", "var", "wbr",
 ))
+#: Elements that are parts of a block of text; others, such as div, section or td, hold blocks.
+_PARTS = frozenset((
+    "p", "h1", "h2", "h3", "h4", "h5", "h6", "hgroup", "ul", "ol", "li", "dl", "dt", "dd", "blockquote", "pre", "figure", "figcaption", "picture",
+))
+_WITHIN = _PARTS | _INLINE
 _VOID = frozenset(("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"))
 #: Words in a class, id or role that mark an element as no part of an article. After has-, no- or with- they describe a layout.
 _ASIDE_WORDS = re.compile(
@@ -66,10 +72,16 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
     open_tags: list[tuple[str, int]] = []  # name; 1: no part of an article, 2: article, 3: article within an aside, 0: neither
     around: list[int] = []  # asides open around each article of kind 3
     aside = article = links = linked = at = 0
+    removed = crossed = False  # since the last text: whether an aside was left out, and whether a block began or ended
 
     def end_line() -> None:
-        nonlocal linked
+        nonlocal linked, removed, crossed
         text = " ".join(html.unescape("".join(parts)).split())
+        if text:
+            while removed and not crossed and lines and not lines[-1]:
+                for column in (lines, plain, marked):
+                    column.pop()
+            removed = crossed = False
         lines.append(text)
         plain.append(max(0, len(text) - linked))
         marked.append(1 if around else 2 * (article > 0))
@@ -106,17 +118,20 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
                 aside = 0
             if kind == 1 and not aside:
                 parts and end_line()
+                removed = True
                 lines += [""] * WINDOW
                 plain += [0] * WINDOW
                 marked += [0] * WINDOW
             open_tags.append((name, kind))
             aside, article, links = aside + (kind == 1), article + (kind == 2), links + (name == "a")
+            crossed |= not aside and name not in _WITHIN
         elif any(n == name for n, _ in open_tags[::-1]):
             while True:
                 closed, kind = open_tags.pop()
                 aside, article, links = aside - (kind == 1), article - (kind == 2), links - (closed == "a")
                 if kind == 3:
                     aside = around.pop()
+                crossed |= not aside and kind != 1 and closed not in _WITHIN
                 if closed == name:
                     break
     take(page[at:])
