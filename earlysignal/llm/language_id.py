@@ -68,6 +68,17 @@ def classify(text: str | None, compressors: dict[str, zstandard.ZstdCompressor])
     return best, 1 - sizes[best] / second
 
 
+def joined_evenly(texts: list[bytes], size: int) -> bytes:
+    """The texts in one dictionary of at most ``size`` bytes: equal shares, and what short texts leave over goes to longer ones."""
+    left, share = size - len(texts) + 1, 0
+    for done, n in enumerate(sorted(map(len, texts))):
+        share = max(0, left) // (len(texts) - done)
+        if n > share:
+            break
+        left, share = left - n, n
+    return b" ".join([t[:share] for t in texts])[:size]
+
+
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", docs_per_language: int = DICTIONARY_DOCS, size: int = DICTIONARY_BYTES) -> LanguageModel:
     """Dictionaries from at most ``docs_per_language`` documents of each language, chosen by a hash of the id."""
     rows = labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
@@ -82,7 +93,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     for row in sorted(taken, key=lambda r: r.place):
         texts.setdefault(row.lang, []).append(row.text)
     order = sorted(texts, key=lambda lang: (-frequent[lang], lang))
-    return LanguageModel({lang: b" ".join(map(letters_of, texts[lang]))[:size].ljust(8) for lang in order})
+    return LanguageModel({lang: joined_evenly(list(map(letters_of, texts[lang])), size).ljust(8) for lang in order})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", min_margin: float = MIN_MARGIN) -> DataFrame:
