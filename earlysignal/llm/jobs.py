@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earlysignal.llm import bpe, decontaminate, html_text, language_id, masked_lm, near_duplicates, quality, secret_scan, substring_dedup, suffix_dedup
+from earlysignal.llm import bpe, byte_bpe, decontaminate, html_text, language_id, masked_lm, near_duplicates, quality, secret_scan, substring_dedup, suffix_dedup
 
-#: Vocabulary file of the encoding job, in the folder that TOKENIZER_DIR names.
-VOCABULARY = "word_bpe_49k.json"
+#: Vocabulary files of the encoding jobs, in the folder that TOKENIZER_DIR names.
+VOCABULARY, BYTE_VOCABULARY = "word_bpe_49k.json", "byte_bpe_50k.tiktoken"
 #: Documents whose CRC-32 of the id leaves this remainder are held out from language training.
 FOLDS, HELD_OUT = 4, 2
 
@@ -39,6 +39,11 @@ def bpe_encoding(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.encode_texts(read_table(spark, folder, "documents"), bpe.read_vocabulary(VOCABULARY))
 
 
+def byte_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of every document's byte-level tokens and decoded bytes."""
+    return byte_bpe.encode_bytes(read_table(spark, folder, "documents"), bpe.read_vocabulary(BYTE_VOCABULARY))
+
+
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract_main_text(read_table(spark, folder, "pages"))
