@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from earlysignal.config import DEFAULT_SEED, FAVOURABLE_OUTCOMES, KEY
 from earlysignal.functions.expressions import divide_or_zero, outcome_target
+from earlysignal.functions.joins import broadcast_if_small
 from earlysignal.functions.ranking import add_order_buckets, running_totals
 
 EPSILON = 2.220446049250313e-16  # machine epsilon of IEEE double, the probability clip for log loss
@@ -104,6 +105,61 @@ def approx_roc_auc(scores: DataFrame, groups: Sequence[str] = GROUPS, buckets: i
     return _auc_from(counts, groups, "_before")
 
 
+MODEL_PAIRS = ((LOGISTIC, BOOSTED_RAW), (LOGISTIC, BOOSTED_CALIBRATED), (BOOSTED_RAW, BOOSTED_CALIBRATED))
+#: Standard errors on each side of a 95% interval.
+NORMAL_95 = 1.959964
+
+
+def latest_scores(score_log: DataFrame, student_info: DataFrame, split: str = "test") -> DataFrame:
+    """One probability per model and enrolment of ``split``: the last one written, the highest if several were written then."""
+    scores = score_log.where((F.col("split") == split) & F.col("probability").isNotNull())
+    last = scores.groupBy("model", *KEY).agg(F.max(F.struct("scored_at", "probability")).alias("last"))
+    labels = student_info.select(*KEY, outcome_target("final_result").alias("target"))
+    return last.select("model", *KEY, F.col("last.probability").alias("probability")).join(labels, list(KEY))
+
+
+def auc_differences(scores: DataFrame, pairs: Sequence[tuple[str, str]] = MODEL_PAIRS) -> DataFrame:
+    """AUC of both models of each pair on the enrolments that both scored, with a confidence interval for the difference.
+
+    ``scores`` has one row per model and enrolment. The interval follows from
+    each row's placement among the rows of the other class: the variance of the
+    placements' differences accounts for both models ranking the same students.
+    Rows are first summed up per pair of probabilities, so rounded scores cost
+    little, and no ranking runs in a single task.
+    """
+    wide = scores.groupBy(*KEY, "target").agg(*[F.max(F.when(F.col("model") == m, F.col("probability"))).alias(m) for m in sorted({m for p in pairs for m in p})])
+    entry = lambda a, b: F.struct(F.lit(a).alias("model_a"), F.lit(b).alias("model_b"), F.col(a).alias("p_a"), F.col(b).alias("p_b"))
+    both = wide.select("target", F.explode(F.array(*[entry(a, b) for a, b in pairs])).alias("e")).select("target", "e.*").where("p_a IS NOT NULL AND p_b IS NOT NULL")
+    pair = ["model_a", "model_b"]
+    met = both.groupBy(*pair, "p_a", "p_b").agg(F.count_if(F.col("target") == 1).alias("pos"), F.count_if(F.col("target") != 1).alias("neg")).checkpoint()
+    sizes = met.groupBy(*pair).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))  # a row per pair
+
+    side = F.explode(F.array(*[F.struct(F.lit(s).alias("side"), F.col(f"p_{s}").alias("p")) for s in "ab"]))
+    values = met.select(*pair, "pos", "neg", side.alias("s")).groupBy(*pair, "s.side", "s.p").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    ranked = running_totals(values, [*pair, "side"], ["p"], ["pos", "neg"]).join(F.broadcast(sizes), pair)
+    placed = ranked.select(
+        *pair, "side", "p", ((F.col("before_neg") + F.col("neg") / 2) / F.nullif("negatives", F.lit(0))).alias("u"),
+        ((F.col("positives") - F.col("before_pos") - F.col("pos") / 2) / F.nullif("positives", F.lit(0))).alias("v"),
+    ).checkpoint()
+    for s in "ab":
+        place = placed.where(F.col("side") == s).select(*pair, F.col("p").alias(f"p_{s}"), F.col("u").alias(f"u_{s}"), F.col("v").alias(f"v_{s}"))
+        met = met.join(broadcast_if_small(place), [*pair, f"p_{s}"])
+
+    def spread(weight: str, place: str) -> list:
+        d = F.col(f"{place}_a") - F.col(f"{place}_b")
+        return [F.sum(F.col(weight) * d).alias(f"{place}1"), F.sum(F.col(weight) * d * d).alias(f"{place}2")]
+
+    sums = met.groupBy(*pair).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), *[F.sum(F.col("pos") * F.col(f"u_{s}")).alias(s) for s in "ab"], *spread("pos", "u"), *spread("neg", "v"))
+    listed = scores.sparkSession.createDataFrame(list(pairs), "model_a STRING, model_b STRING")
+    n = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("positives", "negatives")}
+    auc = {s: F.when((n["positives"] > 0) & (n["negatives"] > 0), F.col(s) / n["positives"]) for s in "ab"}
+    part = lambda place, size: F.greatest(F.lit(0.0), F.col(f"{place}2") - F.col(f"{place}1") ** 2 / size) / (size - 1) / size
+    error = F.when((n["positives"] > 1) & (n["negatives"] > 1), F.sqrt(part("u", n["positives"]) + part("v", n["negatives"])))
+    out = listed.join(F.broadcast(sums), pair, "left").select(*pair, *[c.alias(k) for k, c in n.items()], auc["a"].alias("auc_a"), auc["b"].alias("auc_b"), error.alias("standard_error"))
+    difference = F.col("auc_a") - F.col("auc_b")
+    return out.select("*", (difference - NORMAL_95 * F.col("standard_error")).alias("ci_low"), (difference + NORMAL_95 * F.col("standard_error")).alias("ci_high"))
+
+
 def metrics_from_cells(cells: DataFrame) -> DataFrame:
     """Add accuracy, precision, recall, specificity, fpr and f1 (0.0 on a zero divisor) to tn/fp/fn/tp."""
     tn, fp, fn, tp = (F.col(c) for c in ("tn", "fp", "fn", "tp"))
@@ -492,3 +548,30 @@ SELECT code_module, code_presentation, id_student, probability, threshold,
        CAST(row_number() OVER (PARTITION BY code_module, code_presentation ORDER BY probability, id_student) AS INTEGER)
          AS risk_rank
 FROM r"""
+
+#: Every positive row is held against every negative one.
+AUC_DIFFERENCES_SQL = """WITH last AS (
+  SELECT model, code_module, code_presentation, id_student, max(probability) AS p FROM score_log s
+  WHERE split = 'test' AND probability IS NOT NULL AND scored_at IS NOT DISTINCT FROM (
+    SELECT max(scored_at) FROM score_log t WHERE t.split = 'test' AND t.probability IS NOT NULL AND t.model = s.model
+      AND t.code_module = s.code_module AND t.code_presentation = s.code_presentation AND t.id_student = s.id_student)
+  GROUP BY ALL),
+labelled AS (
+  SELECT l.*, coalesce(final_result IN ('Pass', 'Distinction'), false) AS good
+  FROM last l JOIN student_info USING (code_module, code_presentation, id_student)),
+pairs(model_a, model_b) AS (VALUES ('logistic', 'boosted_raw'), ('logistic', 'boosted_calibrated'), ('boosted_raw', 'boosted_calibrated')),
+rows_ AS (
+  SELECT model_a, model_b, a.code_module, a.code_presentation, a.id_student, a.good, a.p AS pa, b.p AS pb
+  FROM pairs JOIN labelled a ON a.model = model_a JOIN labelled b ON b.model = model_b
+    AND a.code_module = b.code_module AND a.code_presentation = b.code_presentation AND a.id_student = b.id_student),
+duels AS (
+  SELECT x.model_a, x.model_b, (x.code_module, x.code_presentation, x.id_student) AS pos, (y.code_module, y.code_presentation, y.id_student) AS neg,
+    CASE WHEN x.pa > y.pa THEN 1.0 WHEN x.pa = y.pa THEN 0.5 ELSE 0.0 END AS wa, CASE WHEN x.pb > y.pb THEN 1.0 WHEN x.pb = y.pb THEN 0.5 ELSE 0.0 END AS wb
+  FROM rows_ x JOIN rows_ y ON x.model_a = y.model_a AND x.model_b = y.model_b AND x.good AND NOT y.good),
+u AS (SELECT model_a, model_b, var_samp(d) / count(*) AS part FROM (SELECT model_a, model_b, avg(wa) - avg(wb) AS d FROM duels GROUP BY model_a, model_b, pos) GROUP BY ALL),
+v AS (SELECT model_a, model_b, var_samp(d) / count(*) AS part FROM (SELECT model_a, model_b, avg(wa) - avg(wb) AS d FROM duels GROUP BY model_a, model_b, neg) GROUP BY ALL),
+auc AS (SELECT model_a, model_b, avg(wa) AS auc_a, avg(wb) AS auc_b FROM duels GROUP BY ALL),
+n AS (SELECT model_a, model_b, count_if(good) AS positives, count_if(NOT good) AS negatives FROM rows_ GROUP BY ALL)
+SELECT model_a, model_b, CAST(coalesce(positives, 0) AS BIGINT) AS positives, CAST(coalesce(negatives, 0) AS BIGINT) AS negatives, auc_a, auc_b, sqrt(u.part + v.part) AS standard_error,
+  auc_a - auc_b - 1.959964 * sqrt(u.part + v.part) AS ci_low, auc_a - auc_b + 1.959964 * sqrt(u.part + v.part) AS ci_high
+FROM pairs LEFT JOIN n USING (model_a, model_b) LEFT JOIN auc USING (model_a, model_b) LEFT JOIN u USING (model_a, model_b) LEFT JOIN v USING (model_a, model_b)"""

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from earlysignal.config import KEY
 from earlysignal.operators import evaluation as ev
 from earlysignal.operators import activity, catalog, features, profiling, validation
+from earlysignal.operators.explanations import explain_scores
+from earlysignal.operators.models import fit_boosted
 from earlysignal.plans import modeling
 from earlysignal.sources import load_course_tables, new_run_dir
 
@@ -60,6 +62,16 @@ def boosted_model(spark: SparkSession, folder: str) -> DataFrame:
                       F.lit(boosted.rounds).cast("int").alias("rounds_used"))
 
 
+def boosted_model_explanations(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each model input moves the boosted model's log-odds, for every validation and test key."""
+    out = new_run_dir(spark, "boosted_model_explanations")
+    inputs = modeling.model_inputs(features.feature_table(load_course_tables(spark, folder)))
+    core, calibration = (inputs.where((F.col("split") == "train") & (F.col("part") == p)) for p in ("core", "calibration"))
+    fit = fit_boosted(core, calibration, max_rounds=ROUNDS)
+    fit.save(f"{out}/boosted_model")
+    return explain_scores(spark, fit, f"{out}/boosted_model", inputs.where(F.col("split").isin("validation", "test")))
+
+
 def sigmoid_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Calibrated boosted probabilities for validation and test keys."""
     out = new_run_dir(spark, "sigmoid_calibration")

@@ -15,6 +15,11 @@ def _features(spark: SparkSession, folder: str) -> DataFrame:
     return features.feature_table(load_course_tables(spark, folder))
 
 
+def _stored_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature table written once, for profiles that pass over it several times."""
+    return _features(spark, folder).checkpoint()
+
+
 def missing_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.missing_value_counts(_features(spark, folder))
 
@@ -28,7 +33,7 @@ def signal_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def iqr_outlier_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.iqr_outlier_counts(_features(spark, folder))
+    return profiling.iqr_outlier_counts(_stored_features(spark, folder))
 
 
 def feature_drift_by_presentation(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +42,7 @@ def feature_drift_by_presentation(spark: SparkSession, folder: str) -> DataFrame
 
 def feature_catalog(spark: SparkSession, folder: str) -> DataFrame:
     tables = load_course_tables(spark, folder)
-    return catalog.feature_catalog(features.feature_table(tables), activity.activity_duplicate_count(tables.student_vle))
+    return catalog.feature_catalog(features.feature_table(tables).checkpoint(), activity.activity_duplicate_count(tables.student_vle))
 
 
 def class_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +54,7 @@ def activity_group_means(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def class_box_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.class_box_stats(_features(spark, folder))
+    return profiling.class_box_stats(_stored_features(spark, folder))
 
 
 def feature_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +82,7 @@ def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def numeric_preprocessing_stats(spark: SparkSession, folder: str) -> DataFrame:
-    ft = _features(spark, folder)
+    ft = _stored_features(spark, folder)
     return preprocess.fit_numeric(ft, preprocess.DEFAULT_CONFIG.numeric_model_columns()).to_frame(spark)
 
 
@@ -87,7 +92,7 @@ def categorical_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    ft = _features(spark, folder)
+    ft = _stored_features(spark, folder)
     num, cat = preprocess.fit_preprocessing(ft)
     return preprocess.design_matrix(ft, num, cat, (*KEY, "target"))
 

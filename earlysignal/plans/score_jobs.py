@@ -35,6 +35,11 @@ def log_loss(spark: SparkSession, folder: str) -> DataFrame:
     return ev.log_loss(_scores(spark, folder))
 
 
+def model_auc_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether one model ranks the test students better than another, with a confidence interval."""
+    return ev.auc_differences(ev.latest_scores(load_table(spark, folder, "score_log"), load_table(spark, folder, "student_info")))
+
+
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     return ev.roc_auc(_scores(spark, folder))
 
