@@ -59,6 +59,22 @@ _ASIDE_WORDS = re.compile(
     re.I,
 )
 
+#: Words of reader comments, which are no part of an article however long they are.
+_COMMENT_WORDS = re.compile(r"(?:class|id|role|aria-label)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:comments?|comment-?list|disqus|replies|respond)(?![a-z])", re.I)
+#: Elements inside an article that look like asides, but hold more than this share of its text together, are its layout.
+LAYOUT_SHARE = 0.5
+
+
+def _without_asides(lines: list[str], plain: list[int], marked: list[int], doubts: list[tuple[str, ...]]) -> None:
+    """Empty the lines inside an article that lie in asides; ``doubts`` has for each line the marks of the doubtful elements around it."""
+    total, held = sum(n for n, m in zip(plain, marked) if m), {}
+    for n, around in zip(plain, doubts):
+        for mark in set(around):
+            held[mark] = held.get(mark, 0) + n
+    for i, around in enumerate(doubts):
+        if any(held[mark] <= LAYOUT_SHARE * total for mark in around):
+            lines[i], plain[i], marked[i] = "", 0, 0
+
 
 def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
     """(text, characters outside links, mark) of each line of a page.
@@ -69,8 +85,10 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
     plain: list[int] = []
     marked: list[int] = []
     parts: list[str] = []
-    open_tags: list[tuple[str, int]] = []  # name; 1: no part of an article, 2: article, 3: article within an aside, 0: neither
+    open_tags: list[tuple[str, int]] = []  # name; 1: no part of an article, 2: article, 3: article within an aside, 4: doubtful part of an article, 0: none of these
     around: list[int] = []  # asides open around each article of kind 3
+    doubts: list[tuple[str, ...]] = []
+    doubtful: tuple[str, ...] = ()  # attributes of the elements of kind 4 that are open: asides or layout of an article
     aside = article = links = linked = at = 0
     removed = crossed = False  # since the last text: whether an aside was left out, and whether a block began or ended
 
@@ -79,12 +97,13 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             while removed and not crossed and lines and not lines[-1]:
-                for column in (lines, plain, marked):
+                for column in (lines, plain, marked, doubts):
                     column.pop()
             removed = crossed = False
         lines.append(text)
         plain.append(max(0, len(text) - linked))
         marked.append(1 if around else 2 * (article > 0))
+        doubts.append(doubtful)
         parts.clear()
         linked = 0
 
@@ -108,6 +127,9 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
             continue
         if not tag["end"]:
             kind = 2 if name in _ARTICLE else int(name in _ASIDE or (name == "header" and not (article or around)) or bool(tag["attrs"] and name not in ("html", "body") and _ASIDE_WORDS.search(tag["attrs"])))
+            if kind == 1 and not aside and (article or around) and name not in _ASIDE and not _COMMENT_WORDS.search(tag["attrs"]):
+                parts and end_line()
+                kind, doubtful = 4, (*doubtful, tag["attrs"])
             if kind == 2 and aside:
                 if any(k == 1 and n not in _ASIDE | {"header"} for n, k in open_tags):
                     kind = 3
@@ -122,6 +144,7 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
                 lines += [""] * WINDOW
                 plain += [0] * WINDOW
                 marked += [0] * WINDOW
+                doubts += [doubtful] * WINDOW
             open_tags.append((name, kind))
             aside, article, links = aside + (kind == 1), article + (kind == 2), links + (name == "a")
             crossed |= not aside and name not in _WITHIN
@@ -131,11 +154,15 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
                 aside, article, links = aside - (kind == 1), article - (kind == 2), links - (closed == "a")
                 if kind == 3:
                     aside = around.pop()
+                if kind == 4:
+                    parts and end_line()
+                    doubtful = doubtful[:-1]
                 crossed |= not aside and kind != 1 and closed not in _WITHIN
                 if closed == name:
                     break
     take(page[at:])
     end_line()
+    _without_asides(lines, plain, marked, doubts)
     return lines, np.array(plain), np.array(marked)
 
 
