@@ -1,6 +1,6 @@
 """Find credentials in documents, with a random forest that removes false positives.
 
-A pattern finds candidates: long strings with a digit. The forest (Spark MLlib)
+A pattern finds candidates: key blocks, signed tokens, passwords and other long strings with a digit. The forest (Spark MLlib)
 judges each by its length, its changes between kinds of characters, how much
 of it is made of dictionary words, whether it is part of a path, and the words
 around it. It learns from labelled findings; ``example_findings`` makes a set
@@ -22,9 +22,17 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: A candidate: at least sixteen letters, digits and joining marks in a row, one of them a digit. Equals signs
-#: belong to it as padding at its end, not where a value follows them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*+[0-9])[A-Za-z0-9+/_\-]{16,}+(?:=++(?![A-Za-z0-9+/_\-]))?+"
+#: What may be a secret, the first that fits: a whole private key block, a signed token with its three parts, the
+#: password in an address, a value of eight characters or more assigned to a password, and at least sixteen letters,
+#: digits and joining marks in a row, one of them a digit. Equals signs belong to the last as padding at its end, not
+#: where a value follows them.
+CANDIDATE = "|".join((
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\s\S]*?-----END [A-Z ]*PRIVATE KEY-----",
+    r"(?<![A-Za-z0-9_\-])eyJ[A-Za-z0-9_\-]+\.[A-Za-z0-9_\-]+\.[A-Za-z0-9_\-]+",
+    r"(?=[^\s/@]{4,80}@)(?<=://[^\s:/@]{1,40}:)[^\s/@]+",
+    r"(?<=[:=\s\"'])(?<=(?i:passw(?:or)?d|pwd|secret)[\"']?\s?[:=]\s?[\"']?)(?=[^\s\"'<>,;]*[0-9])[^\s\"'<>,;]{7,}[^\s\"'<>,;.!?)]",
+    r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*+[0-9])[A-Za-z0-9+/_\-]{16,}+(?:=++(?![A-Za-z0-9+/_\-]))?+",
+))
 #: What stands between a name and the value assigned to it.
 ASSIGNMENT = r"^[\"']?\s*[:=]\s*[\"']?$"
 #: Characters before and after a candidate whose words count as neighbours.
@@ -60,7 +68,7 @@ def features(value: Column, before: Column, after: Column) -> Column:
         "assigned": flag(before.rlike(r"[:=][^A-Za-z0-9]{0,8}$")),
         "credential_near": flag(before.rlike(_CREDENTIAL_WORDS)),
         "other_near": flag(before.rlike(_OTHER_WORDS)),
-        "prefixed": flag(value.rlike(r"^(AKIA|ASIA|ghp_|gho_|glpat-|xox[abp]-|sk_live_|rk_live_|AIza)")),
+        "prefixed": flag(value.rlike(r"^(-----BEGIN|eyJ|AKIA|ASIA|ghp_|gho_|glpat-|xox[abp]-|sk_live_|rk_live_|AIza)")),
     }
     return F.struct(*[parts[name].alias(name) for name in FEATURES])
 
@@ -82,6 +90,10 @@ def example_findings(spark: SparkSession, per_shape: int = 120) -> DataFrame:
         "cloud key": (F.concat(F.lit("AKIA"), F.upper(cut(mixed, 15)), F.lit("7")), F.lit("we used the "), " for it", 1),
         "hosting token": (F.concat(F.lit("ghp_"), cut(mixed, 35), F.lit("4")), F.lit("cloned it with "), " today", 1),
         "payment key": (F.concat(F.lit("sk_live_"), cut(mixed, 23), F.lit("2")), F.lit("charge by "), ".", 1),
+        "key block": (F.concat(F.lit("-----BEGIN PRIVATE KEY-----\n"), mixed, F.lit("/4\n"), F.reverse(mixed), F.lit("\n-----END PRIVATE KEY-----")), F.lit("here it is: "), " thanks", 1),
+        "signed token": (F.concat(F.lit("eyJ"), cut(mixed, 20), F.lit(".eyJ"), cut(F.reverse(mixed), 40), F.lit("."), cut(digest, 43)), F.lit("send the header "), " with it", 1),
+        "short password": (F.concat(cut(mixed, 7), F.element_at(F.array(*map(F.lit, ("", "secret", "!x", "user"))), (F.col("id") % 4 + 1).cast("int")), cut(number, 2)), F.concat(F.lit("log in, "), F.element_at(F.array(F.lit("password"), F.lit("pwd"), F.lit("secret")), (F.col("id") % 3 + 1).cast("int")), sign), " then", 1),
+        "address password": (F.concat(cut(mixed, 9), F.element_at(F.array(F.lit(""), F.lit("data"), F.lit("-key")), (F.col("id") % 3 + 1).cast("int"))), F.lit("connect to postgres://admin:"), "@db.example.org/shop", 1),
         "commit": (cut(digest, 40), F.lit("fixed in commit "), " last week", 0),
         "checksum": (F.substring(digest, F.lit(1), size), F.lit("the file has sha256: "), " and", 0),
         "plain hash": (F.substring(digest, F.lit(1), size), F.lit("it is listed there as "), " among others", 0),
