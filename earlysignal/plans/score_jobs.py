@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from earlysignal.config import DEFAULT_CONFIG
 from earlysignal.operators import evaluation as ev
 from earlysignal.operators import features, sampling, validation
+from earlysignal.operators.intervals import metric_intervals
 from earlysignal.sources import load_course_tables
 from earlysignal.sources.tables import load_table
 
@@ -35,6 +36,12 @@ def log_loss(spark: SparkSession, folder: str) -> DataFrame:
     return ev.log_loss(_scores(spark, folder))
 
 
+def metric_confidence_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Bootstrap intervals of the test metrics of the four tested configurations."""
+    scores = _scores(spark, folder)
+    return metric_intervals(scores, _sweep_best(scores)[1])
+
+
 def model_auc_difference(spark: SparkSession, folder: str) -> DataFrame:
     """Whether one model ranks the test students better than another, with a confidence interval."""
     return ev.auc_differences(ev.latest_scores(load_table(spark, folder, "score_log"), load_table(spark, folder, "student_info")))
