@@ -28,7 +28,7 @@ import regex
 from pyspark.sql import DataFrame
 
 #: Distinct pieces of text that one worker remembers before it starts afresh.
-MEMORY_PIECES = 1_000_000
+MEMORY_PIECES = 400_000
 
 _WORD_END = "</w>"
 #: White space by the Unicode property; str.split() also cuts at the separators 0x1C to 0x1F.
