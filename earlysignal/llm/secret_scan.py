@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 CANDIDATE = "|".join((
     r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\s\S]*?-----END [A-Z ]*PRIVATE KEY-----",
     r"(?<![A-Za-z0-9_\-])eyJ[A-Za-z0-9_\-]+\.[A-Za-z0-9_\-]+\.[A-Za-z0-9_\-]+",
-    r"(?=[^\s/@]{4,80}@)(?<=://[^\s:/@]{1,40}:)[^\s/@]+",
+    r"(?<=:)(?<=://[^\s:/@]{1,40}:)[^\s/@]{4,}+(?=@)",
     r"(?<=[:=\s\"'])(?<=(?i:passw(?:or)?d|pwd|secret)[\"']?\s?[:=]\s?[\"']?)(?=[^\s\"'<>,;]*[0-9])[^\s\"'<>,;]{7,}[^\s\"'<>,;.!?)]",
     r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*+[0-9])[A-Za-z0-9+/_\-]{16,}+(?:=++(?![A-Za-z0-9+/_\-]))?+",
 ))
