@@ -28,7 +28,7 @@ import regex
 from pyspark.sql import DataFrame
 
 #: Distinct pieces of text that one worker remembers before it starts afresh.
-MEMORY_PIECES = 400_000
+MEMORY_PIECES = 1_000_000
 
 _WORD_END = "</w>"
 #: White space by the Unicode property; str.split() also cuts at the separators 0x1C to 0x1F.
@@ -66,6 +66,7 @@ class WordPieceCodec:
         self.reachable |= {s + end for s in self.letters.values() for end in ("", _WORD_END)}
         self.longest = max(map(len, self.reachable))
         #: Memories hold only numbers and strings, which Python's garbage collector need not walk.
+        self.memory_pieces = MEMORY_PIECES
         self.apart: dict[int, bool] = {}
         self.word_ids: dict[str, str] = {}
         self.piece_ids: dict[str, str] = {}
@@ -151,7 +152,7 @@ class WordPieceCodec:
 
     def learn(self, pieces: Iterable[str]) -> None:
         """Encode pieces of text not met before."""
-        if len(self.piece_ids) > MEMORY_PIECES:
+        if len(self.piece_ids) > self.memory_pieces:
             for memory in (self.piece_ids, self.piece_texts, self.word_ids, self.apart):
                 memory.clear()
         new = {p: list(self._words_of(p)) for p in set(pieces) if p not in self.piece_ids}
@@ -196,18 +197,20 @@ def read_vocabulary(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-def encode_texts(docs: DataFrame, spec: str, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
+def encode_texts(docs: DataFrame, spec: str, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False, memory_pieces: int = MEMORY_PIECES) -> DataFrame:
     """Encode each text and decode it again.
 
     Returns the id column, ``n_tokens``, ``ids_sha256`` (digest of the decimal
     ids joined by one space) and ``decoded_sha256`` (digest of the decoded
-    text); ``with_ids`` adds the ids themselves as ``token_ids``.
+    text); ``with_ids`` adds the ids themselves as ``token_ids``. A worker that
+    remembers fewer pieces of text needs less memory and more time.
     """
     shared = docs.sparkSession.sparkContext.broadcast(spec)  # a vocabulary file of a few MB, whatever the corpus
     source = docs.select(docs[id_col].alias("key"), docs[text_col].alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
+        codec.memory_pieces = memory_pieces
         for batch in batches:
             counts, ids_digests, text_digests, all_ids = [], [], [], []
             for text in batch.column(1):
