@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from earlysignal.llm import bpe, decontaminate, jobs, language_id, near_duplicates, secret_scan
 from earlysignal.llm.components import stored
 
+#: Pieces of text that an encoding worker remembers; the workers of the other stages share its machine's memory.
+MEMORY_PIECES = 400_000
+
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is clear; empty ones and those between two languages go."""
@@ -41,7 +44,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, with digests of the ids and of the text decoded from them."""
-    return bpe.encode_texts(docs, bpe.read_vocabulary(jobs.VOCABULARY), with_ids=True)
+    return bpe.encode_texts(docs, bpe.read_vocabulary(jobs.VOCABULARY), with_ids=True, memory_pieces=MEMORY_PIECES)
 
 
 STAGES = [
