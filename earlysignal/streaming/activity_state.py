@@ -1,138 +1,142 @@
-"""A stored, incrementally merged per-enrolment click state.
+"""A stored, incrementally merged per-enrolment click state in buckets.
 
 Layout under the store folder:
 
-* ``rows/batch_id=N``: window click rows (six click columns) first seen in batch N;
-  together they hold every distinct window row seen so far.
-* ``state/v=N``: mergeable per-key aggregates after batch N (sums, first and last
-  day, sets of days and sites).
-* ``commits/batch_id=N``: written last; a batch counts as merged only when its
-  marker exists. The marker names the source whose batches are numbered.
-
-Merging batch N reads only rows and state of batches before N, and overwrites
-its own outputs, so re-running a batch after a crash between write and commit
-gives the same result, and a committed batch is skipped.
+* ``state/<run>/bucket=B``: the rows of one bucket after a batch that touched it.
+  A row holds an enrolment's click sums and its distinct
+  window click rows, which tell its days and sites and any repeats in later batches.
+* ``commits/<number>``: a small text file per merged batch, written last. It names
+  the batches merged so far, the source whose batches are numbered, and the run that holds the
+  current rows of each bucket; the newest one is the table.
+
+Buckets follow the cohort first, so the clicks of a day touch the buckets of the
+presentations that run on it. A batch reads and rewrites only the buckets of its
+own rows. A batch that stops before its commit leaves files that nothing names;
+merging it again gives the same table, and a committed batch is skipped.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earlysignal.config import ACTIVITY_GROUPS, DEFAULT_CONFIG, KEY, FeatureConfig
+from earlysignal.config import ACTIVITY_GROUPS, COHORT, DEFAULT_CONFIG, KEY, FeatureConfig
 from earlysignal.functions.expressions import ratio_or_zero
-from earlysignal.operators.activity import CLICK_COLUMNS, enrich, in_window
-from earlysignal.sources.storage import list_dirs
+from earlysignal.functions.joins import broadcast_if_small
+from earlysignal.operators.activity import resource_lookup, windowed_clicks
+from earlysignal.sources.storage import list_files, read_small_file, write_small_file
+
+#: Buckets that cohorts are spread over, and buckets of the students of each.
+COHORT_BUCKETS, STUDENT_BUCKETS = 256, 4
 
+SUMS = ("total", "recommended", *(f"g_{g}" for g in ACTIVITY_GROUPS))
+CLICK = ("id_site", "date", "sum_click")
 STATE_SCHEMA = (
-    "code_module STRING, code_presentation STRING, id_student BIGINT, total BIGINT, first_day BIGINT, "
-    "last_day BIGINT, days ARRAY<BIGINT>, sites ARRAY<BIGINT>, null_site BOOLEAN, recommended BIGINT, "
-    + ", ".join(f"g_{g} BIGINT" for g in ACTIVITY_GROUPS)
+    "code_module STRING, code_presentation STRING, id_student BIGINT, "
+    + ", ".join(f"{c} BIGINT" for c in SUMS)
+    + ", clicks ARRAY<STRUCT<id_site: BIGINT, date: BIGINT, sum_click: BIGINT>>, bucket INT"
 )
-ROWS_SCHEMA = ("code_module STRING, code_presentation STRING, id_student BIGINT, id_site BIGINT, date BIGINT, "
-               "sum_click BIGINT")
+
+
+def bucket_of_key() -> F.Column:
+    cohort, student = (F.pmod(F.xxhash64(*c), F.lit(n)) for c, n in ((COHORT, COHORT_BUCKETS), (("id_student",), STUDENT_BUCKETS)))
+    return (cohort * STUDENT_BUCKETS + student).cast("int")
 
 
 class ActivityStateStore:
     """Per-key window click state kept current by merging batches of click rows."""
 
     def __init__(self, spark: SparkSession, path: str, vle: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG):
-        self.spark, self.path, self.vle, self.cfg = spark, path.rstrip("/"), vle, cfg
+        self.spark, self.path, self.cfg = spark, path.rstrip("/"), cfg
+        self._head: dict | None = None
+        self._resources = broadcast_if_small(self._weights(vle).checkpoint())
+
+    def _weights(self, vle: DataFrame) -> DataFrame:
+        """Per resource, how often a click on it counts to each sum; a resource listed twice counts twice."""
+        group = F.col("activity_group")
+        return resource_lookup(vle, self.cfg).groupBy(*COHORT, "id_site").agg(
+            F.count(F.lit(1)).alias("total"), F.count_if("recommended_flag").alias("recommended"), *[F.count_if(group == g).alias(f"g_{g}") for g in ACTIVITY_GROUPS])
+
+    def _newest(self) -> dict:
+        """The newest commit: its number, source, merged batches as ranges, and the run of each bucket."""
+        names = list_files(self.spark, f"{self.path}/commits")
+        if not names:
+            return {"number": 0, "source": None, "batches": [], "runs": {}}
+        return json.loads(read_small_file(self.spark, f"{self.path}/commits/{names[-1]}"))
 
     def committed(self) -> list[int]:
-        return sorted(int(d.split("=", 1)[1]) for d in list_dirs(self.spark, f"{self.path}/commits") if "=" in d)
+        """Numbers of the merged batches."""
+        return sorted(n for first, last in self._newest()["batches"] for n in range(first, last + 1))
 
-    def _state_before(self, batch_id: int) -> DataFrame:
-        earlier = [b for b in self.committed() if b < batch_id]
-        if not earlier:
+    def _read(self, runs: dict[str, str]) -> DataFrame:
+        if not runs:
             return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.parquet(f"{self.path}/state/v={earlier[-1]}")
+        folders = [f"{self.path}/state/{run}/bucket={bucket}" for bucket, run in sorted(runs.items())]
+        return self.spark.read.schema(STATE_SCHEMA.rsplit(",", 1)[0]).parquet(*folders)
 
-    def _rows_before(self, batch_id: int) -> DataFrame:
-        done = [b for b in self.committed() if b < batch_id]
-        if not done:
-            return self.spark.createDataFrame([], ROWS_SCHEMA)
-        rows = self.spark.read.parquet(f"{self.path}/rows")
-        return rows.where(F.col("batch_id").isin(done)).select(*CLICK_COLUMNS)
-
-    def merge(self, clicks: DataFrame, batch_id: int, source: str = "") -> bool:
+    def merge(self, clicks: DataFrame, batch_id: int, source: str = "", touched: list[int] | None = None) -> bool:
         """Merge one batch of raw click rows; returns False when the batch was already committed.
 
-        Batch numbers only tell batches of one ``source`` apart, so a store refuses those of another.
+        ``touched`` names the buckets of the batch's window clicks where the caller knows them (``bucket_of_key``).
+        Batch numbers only tell batches of one ``source`` apart, so a store refuses those of another. One
+        process at a time may merge into a store.
         """
-        done = self.committed()
-        if done:
-            known = self.spark.read.schema("source STRING").parquet(f"{self.path}/commits/batch_id={done[-1]}").first()["source"]
-            if known != source:
-                raise ValueError(f"the store {self.path} holds the batches of another source; give this one a store of its own")
-        if batch_id in done:
+        head = self._head = self._head or self._newest()
+        if head["source"] not in (None, source):
+            raise ValueError(f"the store {self.path} holds the batches of another source; give this one a store of its own")
+        if any(first <= batch_id <= last for first, last in head["batches"]):
             return False
-        cfg = self.cfg
-        fresh = clicks.select(*CLICK_COLUMNS).where(in_window("date", cfg)).dropDuplicates(list(CLICK_COLUMNS))
-        # NULL equals NULL for repeats, as in batch de-duplication
-        seen = self._rows_before(batch_id)
-        cond = F.lit(True)
-        for c in CLICK_COLUMNS:
-            cond = cond & fresh[c].eqNullSafe(seen[c])
-        new_rows = fresh.join(seen, cond, "left_anti")
-        rows_path = f"{self.path}/rows/batch_id={batch_id}"
-        new_rows.write.mode("overwrite").parquet(rows_path)
-        new_rows = self.spark.read.parquet(rows_path)
-        filled = new_rows.withColumn("sum_click", F.coalesce(F.col("sum_click"), F.lit(0)).cast("bigint"))
-        delta = self._aggregate(enrich(filled, self.vle, cfg))
-        merged = self._combine(self._state_before(batch_id), delta)
-        merged.write.mode("overwrite").parquet(f"{self.path}/state/v={batch_id}")
-        self.spark.createDataFrame([(source,)], "source STRING").write.mode("overwrite").parquet(
-            f"{self.path}/commits/batch_id={batch_id}")
+        batch = windowed_clicks(clicks, self.cfg)
+        if touched is None:
+            touched = [r[0] for r in batch.select(bucket_of_key()).distinct().collect()]  # at most all bucket numbers
+        runs = head["runs"] | self._rewrite(batch, {str(b) for b in touched}, head["runs"])
+        ranges = [list(r) for r in head["batches"]]
+        if ranges and ranges[-1][1] == batch_id - 1:
+            ranges[-1][1] = batch_id
+        else:
+            ranges.append([batch_id, batch_id])
+        head = {"number": head["number"] + 1, "source": source, "batches": ranges, "runs": runs}
+        write_small_file(self.spark, f"{self.path}/commits/{head['number']:010d}", json.dumps(head))
+        self._head = head
         return True
 
-    @staticmethod
-    def _aggregate(enriched: DataFrame) -> DataFrame:
-        clicks = F.col("sum_click")
-        return enriched.groupBy(*KEY).agg(
-            F.sum(clicks).cast("bigint").alias("total"), F.min("date").cast("bigint").alias("first_day"),
-            F.max("date").cast("bigint").alias("last_day"), F.collect_set("date").alias("days"),
-            F.collect_set("id_site").alias("sites"), F.max(F.col("id_site").isNull()).alias("null_site"),
-            F.sum(F.when(F.col("recommended_flag"), clicks).otherwise(0)).cast("bigint").alias("recommended"),
-            *[F.sum(F.when(F.col("activity_group") == g, clicks).otherwise(0)).cast("bigint").alias(f"g_{g}")
-              for g in ACTIVITY_GROUPS],
-        )
-
-    @staticmethod
-    def _combine(old: DataFrame, delta: DataFrame) -> DataFrame:
-        o, d = old.alias("o"), delta.alias("d")
-        j = o.join(d, list(KEY), "full_outer")
-
-        def add(c: str):
-            return (F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0))).cast("bigint").alias(c)
-
-        def union(c: str):
-            return F.array_union(F.coalesce(F.col(f"o.{c}"), F.array()), F.coalesce(F.col(f"d.{c}"), F.array())).alias(c)
-
-        return j.select(
-            *KEY, add("total"),
-            F.least(F.col("o.first_day"), F.col("d.first_day")).alias("first_day"),
-            F.greatest(F.col("o.last_day"), F.col("d.last_day")).alias("last_day"),
-            union("days"), union("sites"),
-            (F.coalesce(F.col("o.null_site"), F.lit(False)) | F.coalesce(F.col("d.null_site"), F.lit(False)))
-            .alias("null_site"),
-            add("recommended"), *[add(f"g_{g}") for g in ACTIVITY_GROUPS],
-        )
+    def _rewrite(self, batch: DataFrame, touched: set[str], runs: dict[str, str]) -> dict[str, str]:
+        """Write the buckets that ``batch`` touches anew; returns the run that now holds each of them."""
+        if not touched:
+            return {}
+        run = uuid.uuid4().hex
+        merged = self._merged(self._read({b: r for b, r in runs.items() if b in touched}), batch)
+        merged.withColumn("bucket", bucket_of_key()).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.path}/state/{run}")
+        return dict.fromkeys(touched, run)
+
+    def _merged(self, old: DataFrame, batch: DataFrame) -> DataFrame:
+        """``old`` state with the rows of ``batch`` that it doesn't hold yet."""
+        unlisted = {"total": 1, "g_other_activity": 1}
+        counted = F.struct(*[F.coalesce(c, F.lit(unlisted.get(c, 0))).alias(c) for c in SUMS])
+        known = batch.join(self._resources, [*COHORT, "id_site"], "left").withColumn("counted", counted)
+        click = F.struct(*[F.col(c).cast("bigint").alias(c) for c in CLICK])
+        arrived = known.groupBy(*KEY).agg(F.collect_set(F.struct(click.alias("click"), "counted")).alias("arrived"))
+        both = old.join(arrived, list(KEY), "full_outer").withColumn("clicks", F.coalesce("clicks", F.array().cast(old.schema["clicks"].dataType)))
+        fresh = both.withColumn("fresh", F.expr("coalesce(filter(arrived, x -> not array_contains(clicks, x.click)), array())"))
+
+        def added(c: str) -> F.Column:
+            return F.expr(f"aggregate(fresh, 0L, (sum, x) -> sum + coalesce(x.click.sum_click, 0L) * x.counted.{c})")
+
+        return fresh.select(*KEY, *[(F.coalesce(c, F.lit(0)) + added(c)).alias(c) for c in SUMS], F.concat("clicks", "fresh.click").alias("clicks"))
 
     def features(self) -> DataFrame:
-        """The 17 window click features per key from the latest committed state."""
-        done = self.committed()
-        state = (self.spark.read.parquet(f"{self.path}/state/v={done[-1]}") if done
-                 else self.spark.createDataFrame([], STATE_SCHEMA))
-        s = self.cfg.suffix
-        total, active = F.col("total"), F.size("days").cast("bigint")
-        return state.select(
-            *KEY, total.alias(f"total_clicks{s}"), F.col("first_day").alias(f"first_activity_day{s}"),
-            active.alias(f"active_days{s}"),
-            (F.size("sites") + F.col("null_site").cast("int")).cast("bigint").alias(f"unique_sites{s}"),
+        """The 17 window click features per key from the newest commit."""
+        s, days = self.cfg.suffix, F.array_distinct("clicks.date")
+        total, active = F.col("total"), F.size(days).cast("bigint")
+        return self._read(self._newest()["runs"]).select(
+            *KEY, total.alias(f"total_clicks{s}"), F.array_min(days).alias(f"first_activity_day{s}"),
+            active.alias(f"active_days{s}"), F.size(F.array_distinct("clicks.id_site")).cast("bigint").alias(f"unique_sites{s}"),
             F.col("recommended").alias(f"recommended_clicks{s}"),
             *[F.col(f"g_{g}").alias(f"{g}_clicks{s}") for g in ACTIVITY_GROUPS],
             ratio_or_zero(total, active).alias(f"clicks_per_active_day{s}"),
-            (F.lit(self.cfg.window_end) - F.col("last_day")).cast("bigint").alias(f"days_since_last_activity{s}"),
+            (F.lit(self.cfg.window_end) - F.array_max(days)).cast("bigint").alias(f"days_since_last_activity{s}"),
             ratio_or_zero(F.col("recommended"), total).alias(f"recommended_click_ratio{s}"),
         )

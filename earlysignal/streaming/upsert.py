@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlysignal.config import DEFAULT_CONFIG, FeatureConfig
+from earlysignal.operators.activity import in_window
 from earlysignal.sources import new_run_dir
 from earlysignal.sources.tables import load_table
-from earlysignal.streaming.activity_state import ActivityStateStore
+from earlysignal.streaming.activity_state import ActivityStateStore, bucket_of_key
 
 #: Commit id of the rows without a landing time; they are merged first.
 NO_LANDING_DAY = -1
@@ -19,35 +20,30 @@ def landing_day(ts: str = "load_ts") -> F.Column:
     return F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("bigint")
 
 
-def upsert_by_landing_day(
-    store: ActivityStateStore, clicks: DataFrame, days_per_commit: int = 1
-) -> list[int]:
-    """Merge click rows in landing-day order, ``days_per_commit`` consecutive days per commit.
+def upsert_by_landing_day(store: ActivityStateStore, clicks: DataFrame) -> list[int]:
+    """Merge click rows in landing-day order, one commit per UTC day.
 
-    Each commit is identified by its last day, so a restarted run skips the
-    commits already recorded and safely redoes an interrupted one. Returns the
-    commit ids merged by this call.
+    A restarted run skips the days already recorded and safely redoes an
+    interrupted one. Days on which no click of the window landed are only
+    recorded. Returns the commit ids merged by this call.
     """
-    days = [r["day"] for r in clicks.select(landing_day().alias("day")).distinct().orderBy("day").collect()]  # one row per day
+    buckets = F.collect_set(F.when(in_window("date", store.cfg), bucket_of_key())).alias("buckets")
+    of_day = clicks.groupBy(landing_day().alias("day")).agg(buckets).orderBy("day").collect()  # one row per day
     merged = []
-    if days and days[0] is None:
-        days = days[1:]
-        if store.merge(clicks.where(F.col("load_ts").isNull()), NO_LANDING_DAY):
-            merged.append(NO_LANDING_DAY)
-    for i in range(0, len(days), days_per_commit):
-        chunk = days[i:i + days_per_commit]
-        # a range of the stored column, so that the scan skips files and row groups of other days
-        start, end = (F.timestamp_seconds(F.lit(day * 86400)) for day in (chunk[0], chunk[-1] + 1))
-        batch = clicks.where((F.col("load_ts") >= start) & (F.col("load_ts") < end))
-        if store.merge(batch, chunk[-1]):
-            merged.append(chunk[-1])
+    for day, touched in of_day:
+        if day is None:
+            batch, number = clicks.where(F.col("load_ts").isNull()), NO_LANDING_DAY
+        else:
+            # a range of the stored column, so that the scan skips files and row groups of other days
+            start, end = (F.timestamp_seconds(F.lit(d * 86400)) for d in (day, day + 1))
+            batch, number = clicks.where((F.col("load_ts") >= start) & (F.col("load_ts") < end)), day
+        if store.merge(batch, number, touched=touched):
+            merged.append(number)
     return merged
 
 
-def incremental_activity_upsert(spark: SparkSession, folder: str, cfg: FeatureConfig = DEFAULT_CONFIG,
-                                days_per_commit: int = 90) -> DataFrame:
+def incremental_activity_upsert(spark: SparkSession, folder: str, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
     """Keep the window click features current by merging the click log in landing-day order."""
     store = ActivityStateStore(spark, new_run_dir(spark, "activity_upsert"), load_table(spark, folder, "vle"), cfg)
-    clicks = load_table(spark, folder, "student_vle")
-    upsert_by_landing_day(store, clicks, days_per_commit)
+    upsert_by_landing_day(store, load_table(spark, folder, "student_vle"))
     return store.features()

@@ -15,6 +15,7 @@ from earlysignal.plans import feature_jobs, storage_jobs
 from earlysignal.sources import load_course_tables
 from earlysignal.sources.csv_ingest import COURSE_SCHEMAS, CSV_OPTIONS, read_typed_csv
 from earlysignal.sources.tables import COURSE_TABLES, CourseTables, load_table
+from earlysignal.streaming import activity_state
 from earlysignal.streaming.activity_state import ActivityStateStore
 from earlysignal.streaming.activity_stream import start_activity_stream
 from earlysignal.streaming.upsert import upsert_by_landing_day
@@ -82,19 +83,53 @@ def test_csv_round_trip_keeps_every_value(spark, sf001):
         assert canonical(got.collect()) == canonical(want.select(*got.columns).collect()), n
 
 
-def test_upsert_equals_batch_and_redo_is_safe(spark, sf01):
-    clicks, vle = load_table(spark, sf01, "student_vle"), load_table(spark, sf01, "vle")
+def test_upsert_equals_batch_and_redo_is_safe(spark, sf001):
+    # the landing days of each quarter move to its first day, for fewer batches
+    quarter = F.date_trunc("quarter", "load_ts")
+    clicks, vle = load_table(spark, sf001, "student_vle").withColumn("load_ts", quarter), load_table(spark, sf001, "vle")
     store = ActivityStateStore(spark, tempfile.mkdtemp(prefix="upsert-"), vle)
-    merged = upsert_by_landing_day(store, clicks, days_per_commit=120)
-    assert merged
+    merged = upsert_by_landing_day(store, clicks)
+    assert len(merged) == clicks.select("load_ts").distinct().count() > 5 and store.committed() == merged
     expect = canonical(activity.activity_features(clicks, vle).collect())
     assert canonical(store.features().collect()) == expect
-    assert upsert_by_landing_day(store, clicks, days_per_commit=120) == []
+    assert upsert_by_landing_day(store, clicks) == []
     again = ActivityStateStore(spark, store.path, vle)
     assert not again.merge(clicks, merged[-1])
+    assert again.merge(clicks, merged[-1] + 1)  # all rows repeat earlier ones
     assert canonical(again.features().collect()) == expect
 
 
+def test_a_batch_rewrites_only_its_own_buckets(spark, sf001):
+    clicks, vle = load_table(spark, sf001, "student_vle"), load_table(spark, sf001, "vle")
+    store = ActivityStateStore(spark, tempfile.mkdtemp(prefix="upsert-"), vle)
+    store.merge(clicks, 1)
+    before = {r.f for r in store.features().select(F.input_file_name().alias("f")).distinct().collect()}
+    one = clicks.where("date = 3").limit(1).withColumn("sum_click", F.lit(12345).cast("bigint"))
+    store.merge(one, 2)
+    after = {r.f for r in store.features().select(F.input_file_name().alias("f")).distinct().collect()}
+    assert len({f.rsplit("/", 2)[1] for f in before}) > 10 and len({f.rsplit("/", 2)[1] for f in before - after}) == 1 == len(after - before)
+    assert canonical(store.features().collect()) == canonical(activity.activity_features(clicks.unionByName(one), vle).collect())
+
+
+def test_a_batch_stopped_before_its_commit_is_merged_again(spark, sf001, monkeypatch):
+    clicks, vle = load_table(spark, sf001, "student_vle"), load_table(spark, sf001, "vle")
+    early, late = clicks.where("date < 10"), clicks.where("date >= 5")
+    path = tempfile.mkdtemp(prefix="upsert-")
+    store = ActivityStateStore(spark, path, vle)
+    store.merge(early, 1)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(activity_state, "write_small_file", stop)
+        store.merge(late, 2)
+    again = ActivityStateStore(spark, path, vle)
+    assert again.committed() == [1] and canonical(again.features().collect()) == canonical(activity.activity_features(early, vle).collect())
+    assert again.merge(late, 2)
+    assert canonical(again.features().collect()) == canonical(activity.activity_features(clicks, vle).collect())
+
+
 def test_stream_survives_restart(spark, sf001):
     run = tempfile.mkdtemp(prefix="stream-")
     clicks, vle = load_table(spark, sf001, "student_vle"), load_table(spark, sf001, "vle")
@@ -127,9 +162,9 @@ def test_stream_survives_restart(spark, sf001):
 
 def test_rows_without_landing_time_are_merged(spark, sf001):
     clicks, vle = load_table(spark, sf001, "student_vle"), load_table(spark, sf001, "vle")
-    clicks = clicks.withColumn("load_ts", F.when(F.col("id_student") % 3 != 0, F.col("load_ts")))
+    clicks = clicks.withColumn("load_ts", F.when(F.col("id_student") % 3 != 0, F.date_trunc("year", "load_ts")))
     store = ActivityStateStore(spark, tempfile.mkdtemp(prefix="upsert-"), vle)
-    assert upsert_by_landing_day(store, clicks, days_per_commit=700)[0] == -1
+    assert upsert_by_landing_day(store, clicks)[0] == -1
     assert canonical(store.features().collect()) == canonical(activity.activity_features(clicks, vle).collect())
 
 
