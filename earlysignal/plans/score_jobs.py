@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from earlysignal.config import DEFAULT_CONFIG
 from earlysignal.operators import evaluation as ev
-from earlysignal.operators import features, sampling, validation
+from earlysignal.operators import fairness, features, sampling, validation
 from earlysignal.operators.intervals import metric_intervals
 from earlysignal.sources import load_course_tables
 from earlysignal.sources.tables import load_table
@@ -108,6 +108,12 @@ def at_risk_watchlist(spark: SparkSession, folder: str) -> DataFrame:
     return ev.at_risk_watchlist(s, _sweep_best(s)[1])
 
 
+def fairness_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Missed students and false alarms of the tuned models per value of each sensitive attribute."""
+    s = _scores(spark, folder)
+    return fairness.fairness_audit(s, load_table(spark, folder, "student_info"), _sweep_best(s)[1])
+
+
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts, split sizes, feature count, chosen thresholds and validation losses as (item, value)."""
     tables = load_course_tables(spark, folder)
