@@ -5,13 +5,16 @@ Layout under the store folder:
 * ``state/<run>/bucket=B``: the rows of one bucket after a batch that touched it.
   A row holds an enrolment's click sums and its distinct
   window click rows, which tell its days and sites and any repeats in later batches.
+* ``arrivals/<run>``: what each of many waiting batches adds to its enrolments, computed together.
 * ``commits/<number>``: a small text file per merged batch, written last. It names
-  the batches merged so far, the source whose batches are numbered, and the run that holds the
-  current rows of each bucket; the newest one is the table.
+  the batches merged so far, the source whose batches are numbered, the run that holds the
+  current rows of each bucket, and the arrivals not yet folded into buckets; the newest one is the table.
 
 Buckets follow the cohort first, so the clicks of a day touch the buckets of the
 presentations that run on it. A batch reads and rewrites only the buckets of its
-own rows. A batch that stops before its commit leaves files that nothing names;
+own rows. Where many batches wait, one job finds for each of them the rows that no earlier
+batch brought; then each is committed by itself, in order, and the buckets are rewritten once.
+A batch that stops before its commit leaves files that nothing names;
 merging it again gives the same table, and a committed batch is skipped.
 """
 
@@ -19,6 +22,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +30,7 @@ from pyspark.sql import functions as F
 from earlysignal.config import ACTIVITY_GROUPS, COHORT, DEFAULT_CONFIG, KEY, FeatureConfig
 from earlysignal.functions.expressions import ratio_or_zero
 from earlysignal.functions.joins import broadcast_if_small
-from earlysignal.operators.activity import resource_lookup, windowed_clicks
+from earlysignal.operators.activity import in_window, resource_lookup, windowed_clicks
 from earlysignal.sources.storage import list_files, read_small_file, write_small_file
 
 #: Buckets that cohorts are spread over, and buckets of the students of each.
@@ -46,6 +50,20 @@ def bucket_of_key() -> F.Column:
     return (cohort * STUDENT_BUCKETS + student).cast("int")
 
 
+def _with_batch(ranges: list[list[int]], batch_id: int) -> list[list[int]]:
+    """``ranges`` of merged batches with one more."""
+    if ranges and ranges[-1][1] == batch_id - 1:
+        return [*ranges[:-1], [ranges[-1][0], batch_id]]
+    return [*ranges, [batch_id, batch_id]]
+
+
+def _added(state: DataFrame, arrived: DataFrame) -> DataFrame:
+    """``state`` with what batches add to its enrolments, and with their new enrolments."""
+    columns = [*KEY, *SUMS, "clicks"]
+    both = state.select(*columns).unionByName(arrived.select(*columns))
+    return both.groupBy(*KEY).agg(*[F.sum(c).alias(c) for c in SUMS], F.flatten(F.collect_list("clicks")).alias("clicks"))
+
+
 class ActivityStateStore:
     """Per-key window click state kept current by merging batches of click rows."""
 
@@ -64,7 +82,7 @@ class ActivityStateStore:
         """The newest commit: its number, source, merged batches as ranges, and the run of each bucket."""
         names = list_files(self.spark, f"{self.path}/commits")
         if not names:
-            return {"number": 0, "source": None, "batches": [], "runs": {}}
+            return {"number": 0, "source": None, "batches": [], "runs": {}, "arrivals": None}
         return json.loads(read_small_file(self.spark, f"{self.path}/commits/{names[-1]}"))
 
     def committed(self) -> list[int]:
@@ -77,61 +95,90 @@ class ActivityStateStore:
         folders = [f"{self.path}/state/{run}/bucket={bucket}" for bucket, run in sorted(runs.items())]
         return self.spark.read.schema(STATE_SCHEMA.rsplit(",", 1)[0]).parquet(*folders)
 
-    def merge(self, clicks: DataFrame, batch_id: int, source: str = "", touched: list[int] | None = None) -> bool:
+    def _head_for(self, source: str) -> dict:
+        """The newest commit, with its arrivals folded into buckets; fails if it is of another source."""
+        self._head = self._head or self._newest()
+        if self._head["source"] not in (None, source):
+            raise ValueError(f"the store {self.path} holds the batches of another source; give this one a store of its own")
+        if self._head.get("arrivals"):
+            self._fold()
+        return self._head
+
+    def _commit(self, **changes) -> None:
+        head = self._head | changes | {"number": self._head["number"] + 1}
+        write_small_file(self.spark, f"{self.path}/commits/{head['number']:010d}", json.dumps(head))
+        self._head = head
+
+    def merge(self, clicks: DataFrame, batch_id: int, source: str = "") -> bool:
         """Merge one batch of raw click rows; returns False when the batch was already committed.
 
-        ``touched`` names the buckets of the batch's window clicks where the caller knows them (``bucket_of_key``).
         Batch numbers only tell batches of one ``source`` apart, so a store refuses those of another. One
         process at a time may merge into a store.
         """
-        head = self._head = self._head or self._newest()
-        if head["source"] not in (None, source):
-            raise ValueError(f"the store {self.path} holds the batches of another source; give this one a store of its own")
+        head = self._head_for(source)
         if any(first <= batch_id <= last for first, last in head["batches"]):
             return False
-        batch = windowed_clicks(clicks, self.cfg)
-        if touched is None:
-            touched = [r[0] for r in batch.select(bucket_of_key()).distinct().collect()]  # at most all bucket numbers
-        runs = head["runs"] | self._rewrite(batch, {str(b) for b in touched}, head["runs"])
-        ranges = [list(r) for r in head["batches"]]
-        if ranges and ranges[-1][1] == batch_id - 1:
-            ranges[-1][1] = batch_id
-        else:
-            ranges.append([batch_id, batch_id])
-        head = {"number": head["number"] + 1, "source": source, "batches": ranges, "runs": runs}
-        write_small_file(self.spark, f"{self.path}/commits/{head['number']:010d}", json.dumps(head))
-        self._head = head
+        arrived = self._arrivals(windowed_clicks(clicks, self.cfg).withColumn("batch", F.lit(batch_id).cast("bigint")), head["runs"])
+        self._commit(source=source, batches=_with_batch(head["batches"], batch_id), runs=head["runs"] | self._rewrite(arrived, head["runs"]))
         return True
 
-    def _rewrite(self, batch: DataFrame, touched: set[str], runs: dict[str, str]) -> dict[str, str]:
-        """Write the buckets that ``batch`` touches anew; returns the run that now holds each of them."""
+    def merge_waiting(self, clicks: DataFrame, batch: F.Column, source: str = "") -> list[int]:
+        """Merge all batches of ``clicks`` that are not merged yet, in the order of their numbers ``batch``.
+
+        Each has a commit of its own, after which the table holds that batch and those before it. Returns their numbers.
+        """
+        done = self._head_for(source)["batches"]
+        numbers = [r[0] for r in clicks.select(batch.alias("batch")).distinct().orderBy("batch").collect()]  # one row per batch
+        waiting = [n for n in numbers if not any(first <= n <= last for first, last in done)]
+        if not waiting:
+            return []
+        merged = reduce(F.Column.__or__, [F.col("batch").between(first, last) for first, last in done], F.lit(False))
+        rows = clicks.withColumn("batch", batch).where(in_window("date", self.cfg) & ~merged).select(*KEY, *CLICK, "batch")
+        path = f"{self.path}/arrivals/{uuid.uuid4().hex}"
+        self._arrivals(rows, self._head["runs"]).write.parquet(path)
+        for n in waiting:
+            self._commit(source=source, batches=_with_batch(self._head["batches"], n), arrivals={"path": path, "last": n})
+        self._fold()
+        return waiting
+
+    def _arrived(self, arrivals: dict) -> DataFrame:
+        """Rows of the arrivals' committed batches."""
+        return self.spark.read.parquet(arrivals["path"]).where(F.col("batch") <= arrivals["last"])
+
+    def _fold(self) -> None:
+        head = self._head
+        self._commit(runs=head["runs"] | self._rewrite(self._arrived(head["arrivals"]), head["runs"]), arrivals=None)
+
+    def _arrivals(self, clicks: DataFrame, runs: dict[str, str]) -> DataFrame:
+        """Per enrolment and ``batch``, the click rows that neither the state nor an earlier batch holds, and their sums."""
+        held = self._read(runs).select(*KEY, F.inline("clicks")).withColumn("batch", F.lit(None).cast("bigint"))
+        rows = clicks.select(*KEY, *[F.col(c).cast("bigint").alias(c) for c in CLICK], "batch").unionByName(held)
+        fresh = rows.groupBy(*KEY, *CLICK).agg(F.min("batch").alias("batch"), F.bool_or(F.col("batch").isNull()).alias("held")).where("NOT held")
+        unlisted = {"total": 1, "g_other_activity": 1}
+        known = fresh.join(self._resources, [*COHORT, "id_site"], "left")
+        sums = [F.sum(F.coalesce("sum_click", F.lit(0)) * F.coalesce(c, F.lit(unlisted.get(c, 0)))).alias(c) for c in SUMS]
+        return known.groupBy(*KEY, "batch").agg(*sums, F.collect_list(F.struct(*CLICK)).alias("clicks"))
+
+    def _rewrite(self, arrived: DataFrame, runs: dict[str, str]) -> dict[str, str]:
+        """Write the buckets that ``arrived`` touches anew; returns the run that now holds each of them."""
+        arrived = arrived.withColumn("bucket", bucket_of_key()).checkpoint()
+        touched = {str(r[0]) for r in arrived.select("bucket").distinct().collect()}  # at most all bucket numbers
         if not touched:
             return {}
         run = uuid.uuid4().hex
-        merged = self._merged(self._read({b: r for b, r in runs.items() if b in touched}), batch)
+        merged = _added(self._read({b: r for b, r in runs.items() if b in touched}), arrived)
         merged.withColumn("bucket", bucket_of_key()).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.path}/state/{run}")
         return dict.fromkeys(touched, run)
 
-    def _merged(self, old: DataFrame, batch: DataFrame) -> DataFrame:
-        """``old`` state with the rows of ``batch`` that it doesn't hold yet."""
-        unlisted = {"total": 1, "g_other_activity": 1}
-        counted = F.struct(*[F.coalesce(c, F.lit(unlisted.get(c, 0))).alias(c) for c in SUMS])
-        known = batch.join(self._resources, [*COHORT, "id_site"], "left").withColumn("counted", counted)
-        click = F.struct(*[F.col(c).cast("bigint").alias(c) for c in CLICK])
-        arrived = known.groupBy(*KEY).agg(F.collect_set(F.struct(click.alias("click"), "counted")).alias("arrived"))
-        both = old.join(arrived, list(KEY), "full_outer").withColumn("clicks", F.coalesce("clicks", F.array().cast(old.schema["clicks"].dataType)))
-        fresh = both.withColumn("fresh", F.expr("coalesce(filter(arrived, x -> not array_contains(clicks, x.click)), array())"))
-
-        def added(c: str) -> F.Column:
-            return F.expr(f"aggregate(fresh, 0L, (sum, x) -> sum + coalesce(x.click.sum_click, 0L) * x.counted.{c})")
-
-        return fresh.select(*KEY, *[(F.coalesce(c, F.lit(0)) + added(c)).alias(c) for c in SUMS], F.concat("clicks", "fresh.click").alias("clicks"))
-
     def features(self) -> DataFrame:
         """The 17 window click features per key from the newest commit."""
         s, days = self.cfg.suffix, F.array_distinct("clicks.date")
         total, active = F.col("total"), F.size(days).cast("bigint")
-        return self._read(self._newest()["runs"]).select(
+        head = self._newest()
+        state = self._read(head["runs"])
+        if head.get("arrivals"):
+            state = _added(state, self._arrived(head["arrivals"]))
+        return state.select(
             *KEY, total.alias(f"total_clicks{s}"), F.array_min(days).alias(f"first_activity_day{s}"),
             active.alias(f"active_days{s}"), F.size(F.array_distinct("clicks.id_site")).cast("bigint").alias(f"unique_sites{s}"),
             F.col("recommended").alias(f"recommended_clicks{s}"),

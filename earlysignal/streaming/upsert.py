@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlysignal.config import DEFAULT_CONFIG, FeatureConfig
-from earlysignal.operators.activity import in_window
 from earlysignal.sources import new_run_dir
 from earlysignal.sources.tables import load_table
-from earlysignal.streaming.activity_state import ActivityStateStore, bucket_of_key
+from earlysignal.streaming.activity_state import ActivityStateStore
 
 #: Commit id of the rows without a landing time; they are merged first.
 NO_LANDING_DAY = -1
@@ -27,19 +26,7 @@ def upsert_by_landing_day(store: ActivityStateStore, clicks: DataFrame) -> list[
     interrupted one. Days on which no click of the window landed are only
     recorded. Returns the commit ids merged by this call.
     """
-    buckets = F.collect_set(F.when(in_window("date", store.cfg), bucket_of_key())).alias("buckets")
-    of_day = clicks.groupBy(landing_day().alias("day")).agg(buckets).orderBy("day").collect()  # one row per day
-    merged = []
-    for day, touched in of_day:
-        if day is None:
-            batch, number = clicks.where(F.col("load_ts").isNull()), NO_LANDING_DAY
-        else:
-            # a range of the stored column, so that the scan skips files and row groups of other days
-            start, end = (F.timestamp_seconds(F.lit(d * 86400)) for d in (day, day + 1))
-            batch, number = clicks.where((F.col("load_ts") >= start) & (F.col("load_ts") < end)), day
-        if store.merge(batch, number, touched=touched):
-            merged.append(number)
-    return merged
+    return store.merge_waiting(clicks, F.coalesce(landing_day(), F.lit(NO_LANDING_DAY)).cast("bigint"))
 
 
 def incremental_activity_upsert(spark: SparkSession, folder: str, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -130,6 +130,34 @@ def test_a_batch_stopped_before_its_commit_is_merged_again(spark, sf001, monkeyp
     assert canonical(again.features().collect()) == canonical(activity.activity_features(clicks, vle).collect())
 
 
+def test_many_landing_days_share_their_jobs_but_not_their_commits(spark, sf001, monkeypatch):
+    vle = load_table(spark, sf001, "vle")
+    landed = F.timestamp_seconds(F.pmod(F.coalesce("id_site", F.lit(0)), F.lit(60)) * 86400)  # 60 days made up for the test
+    clicks = load_table(spark, sf001, "student_vle").withColumn("load_ts", landed)
+    path = tempfile.mkdtemp(prefix="upsert-")
+    write, written = activity_state.write_small_file, []
+
+    def stop_at_fourth(*args):
+        if len(written) == 3:
+            raise KeyboardInterrupt
+        written.append(write(*args))
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(activity_state, "write_small_file", stop_at_fourth)
+        upsert_by_landing_day(ActivityStateStore(spark, path, vle), clicks)
+    store = ActivityStateStore(spark, path, vle)
+    days = sorted(r[0] for r in clicks.select((F.unix_seconds("load_ts") / 86400).cast("int")).distinct().collect())
+    first = clicks.where(F.unix_seconds("load_ts") <= days[2] * 86400)
+    assert store.committed() == days[:3] and canonical(store.features().collect()) == canonical(activity.activity_features(first, vle).collect())
+
+    spark.sparkContext.setJobGroup("landing days", "the days left")
+    merged = upsert_by_landing_day(store, clicks)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("landing days")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert merged == days[3:] and 0 < len(jobs) < len(merged)
+    assert canonical(store.features().collect()) == canonical(activity.activity_features(clicks, vle).collect())
+
+
 def test_stream_survives_restart(spark, sf001):
     run = tempfile.mkdtemp(prefix="stream-")
     clicks, vle = load_table(spark, sf001, "student_vle"), load_table(spark, sf001, "vle")
