@@ -5,15 +5,16 @@ Layout under the store folder:
 * ``state/<run>/bucket=B``: the rows of one bucket after a batch that touched it.
   A row holds an enrolment's click sums and its distinct
   window click rows, which tell its days and sites and any repeats in later batches.
-* ``arrivals/<run>``: what each of many waiting batches adds to its enrolments, computed together.
+* ``arrivals/<run>``: the distinct window click rows of many waiting batches, each with the first batch that brought it.
 * ``commits/<number>``: a small text file per merged batch, written last. It names
   the batches merged so far, the source whose batches are numbered, the run that holds the
   current rows of each bucket, and the arrivals not yet folded into buckets; the newest one is the table.
 
 Buckets follow the cohort first, so the clicks of a day touch the buckets of the
 presentations that run on it. A batch reads and rewrites only the buckets of its
-own rows. Where many batches wait, one job finds for each of them the rows that no earlier
-batch brought; then each is committed by itself, in order, and the buckets are rewritten once.
+own rows. Where many batches wait, one job finds the rows that each of them is the first to
+bring; then each is committed by itself, in order. Readers merge the rows of committed batches
+into the buckets by key, until the buckets are rewritten once with all of them.
 A batch that stops before its commit leaves files that nothing names;
 merging it again gives the same table, and a committed batch is skipped.
 """
@@ -57,13 +58,6 @@ def _with_batch(ranges: list[list[int]], batch_id: int) -> list[list[int]]:
     return [*ranges, [batch_id, batch_id]]
 
 
-def _added(state: DataFrame, arrived: DataFrame) -> DataFrame:
-    """``state`` with what batches add to its enrolments, and with their new enrolments."""
-    columns = [*KEY, *SUMS, "clicks"]
-    both = state.select(*columns).unionByName(arrived.select(*columns))
-    return both.groupBy(*KEY).agg(*[F.sum(c).alias(c) for c in SUMS], F.flatten(F.collect_list("clicks")).alias("clicks"))
-
-
 class ActivityStateStore:
     """Per-key window click state kept current by merging batches of click rows."""
 
@@ -118,8 +112,8 @@ class ActivityStateStore:
         head = self._head_for(source)
         if any(first <= batch_id <= last for first, last in head["batches"]):
             return False
-        arrived = self._arrivals(windowed_clicks(clicks, self.cfg).withColumn("batch", F.lit(batch_id).cast("bigint")), head["runs"])
-        self._commit(source=source, batches=_with_batch(head["batches"], batch_id), runs=head["runs"] | self._rewrite(arrived, head["runs"]))
+        runs = head["runs"] | self._rewrite(windowed_clicks(clicks, self.cfg), head["runs"])
+        self._commit(source=source, batches=_with_batch(head["batches"], batch_id), runs=runs)
         return True
 
     def merge_waiting(self, clicks: DataFrame, batch: F.Column, source: str = "") -> list[int]:
@@ -133,9 +127,9 @@ class ActivityStateStore:
         if not waiting:
             return []
         merged = reduce(F.Column.__or__, [F.col("batch").between(first, last) for first, last in done], F.lit(False))
-        rows = clicks.withColumn("batch", batch).where(in_window("date", self.cfg) & ~merged).select(*KEY, *CLICK, "batch")
+        rows = clicks.withColumn("batch", batch).where(in_window("date", self.cfg) & ~merged)
         path = f"{self.path}/arrivals/{uuid.uuid4().hex}"
-        self._arrivals(rows, self._head["runs"]).write.parquet(path)
+        rows.groupBy(*KEY, *CLICK).agg(F.min("batch").alias("batch")).write.parquet(path)
         for n in waiting:
             self._commit(source=source, batches=_with_batch(self._head["batches"], n), arrivals={"path": path, "last": n})
         self._fold()
@@ -149,27 +143,31 @@ class ActivityStateStore:
         head = self._head
         self._commit(runs=head["runs"] | self._rewrite(self._arrived(head["arrivals"]), head["runs"]), arrivals=None)
 
-    def _arrivals(self, clicks: DataFrame, runs: dict[str, str]) -> DataFrame:
-        """Per enrolment and ``batch``, the click rows that neither the state nor an earlier batch holds, and their sums."""
-        held = self._read(runs).select(*KEY, F.inline("clicks")).withColumn("batch", F.lit(None).cast("bigint"))
-        rows = clicks.select(*KEY, *[F.col(c).cast("bigint").alias(c) for c in CLICK], "batch").unionByName(held)
-        fresh = rows.groupBy(*KEY, *CLICK).agg(F.min("batch").alias("batch"), F.bool_or(F.col("batch").isNull()).alias("held")).where("NOT held")
-        unlisted = {"total": 1, "g_other_activity": 1}
-        known = fresh.join(self._resources, [*COHORT, "id_site"], "left")
-        sums = [F.sum(F.coalesce("sum_click", F.lit(0)) * F.coalesce(c, F.lit(unlisted.get(c, 0)))).alias(c) for c in SUMS]
-        return known.groupBy(*KEY, "batch").agg(*sums, F.collect_list(F.struct(*CLICK)).alias("clicks"))
-
-    def _rewrite(self, arrived: DataFrame, runs: dict[str, str]) -> dict[str, str]:
-        """Write the buckets that ``arrived`` touches anew; returns the run that now holds each of them."""
-        arrived = arrived.withColumn("bucket", bucket_of_key()).checkpoint()
-        touched = {str(r[0]) for r in arrived.select("bucket").distinct().collect()}  # at most all bucket numbers
+    def _rewrite(self, batch: DataFrame, runs: dict[str, str]) -> dict[str, str]:
+        """Write the buckets that ``batch`` touches anew; returns the run that now holds each of them."""
+        touched = {str(r[0]) for r in batch.select(bucket_of_key()).distinct().collect()}  # at most all bucket numbers
         if not touched:
             return {}
         run = uuid.uuid4().hex
-        merged = _added(self._read({b: r for b, r in runs.items() if b in touched}), arrived)
+        merged = self._merged(self._read({b: r for b, r in runs.items() if b in touched}), batch)
         merged.withColumn("bucket", bucket_of_key()).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.path}/state/{run}")
         return dict.fromkeys(touched, run)
 
+    def _merged(self, old: DataFrame, batch: DataFrame) -> DataFrame:
+        """``old`` state with the rows of ``batch`` that it doesn't hold yet."""
+        unlisted = {"total": 1, "g_other_activity": 1}
+        counted = F.struct(*[F.coalesce(c, F.lit(unlisted.get(c, 0))).alias(c) for c in SUMS])
+        known = batch.join(self._resources, [*COHORT, "id_site"], "left").withColumn("counted", counted)
+        click = F.struct(*[F.col(c).cast("bigint").alias(c) for c in CLICK])
+        arrived = known.groupBy(*KEY).agg(F.collect_set(F.struct(click.alias("click"), "counted")).alias("arrived"))
+        both = old.join(arrived, list(KEY), "full_outer").withColumn("clicks", F.coalesce("clicks", F.array().cast(old.schema["clicks"].dataType)))
+        fresh = both.withColumn("fresh", F.expr("coalesce(filter(arrived, x -> not array_contains(clicks, x.click)), array())"))
+
+        def added(c: str) -> F.Column:
+            return F.expr(f"aggregate(fresh, 0L, (sum, x) -> sum + coalesce(x.click.sum_click, 0L) * x.counted.{c})")
+
+        return fresh.select(*KEY, *[(F.coalesce(c, F.lit(0)) + added(c)).alias(c) for c in SUMS], F.concat("clicks", "fresh.click").alias("clicks"))
+
     def features(self) -> DataFrame:
         """The 17 window click features per key from the newest commit."""
         s, days = self.cfg.suffix, F.array_distinct("clicks.date")
@@ -177,7 +175,7 @@ class ActivityStateStore:
         head = self._newest()
         state = self._read(head["runs"])
         if head.get("arrivals"):
-            state = _added(state, self._arrived(head["arrivals"]))
+            state = self._merged(state, self._arrived(head["arrivals"]))
         return state.select(
             *KEY, total.alias(f"total_clicks{s}"), F.array_min(days).alias(f"first_activity_day{s}"),
             active.alias(f"active_days{s}"), F.size(F.array_distinct("clicks.id_site")).cast("bigint").alias(f"unique_sites{s}"),
