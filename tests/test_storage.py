@@ -215,6 +215,20 @@ def test_csv_reader_selects_by_header(spark):
         read_typed_csv(spark, bad, "vle")
 
 
+def test_a_large_csv_file_is_read_in_parts(spark):
+    path = tempfile.mkdtemp(prefix="csv-") + "/vle"
+    sites = spark.range(200_000).select(F.col("id").alias("id_site"), *[F.lit(v).cast("string").alias(c) for c, v in (  # made up for the test
+        ("code_module", 'A "quoted", name'), ("code_presentation", "2020A"), ("activity_type", " quiz "), ("week_from", None), ("week_to", None), ("recommended", None))])
+    sites.coalesce(1).write.options(**CSV_OPTIONS).csv(path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        got = read_typed_csv(spark, path, "vle")
+        assert got.rdd.getNumPartitions() > 5
+        assert got.where("""code_module = 'A "quoted", name' AND activity_type = ' quiz '""").agg(F.count_distinct("id_site"), F.count("*")).first()[:] == (200_000, 200_000)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_excerpt_and_doi(spark):
     # made-up paper texts for the test
     docs = spark.createDataFrame(
