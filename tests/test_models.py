@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.oracle import canonical
 from earlysignal.config import KEY
 from earlysignal.operators import features, models, preprocess, sampling
-from earlysignal.operators.evaluation import roc_auc
+from earlysignal.operators.evaluation import bucketed_roc_auc, roc_auc
 from earlysignal.sources import load_course_tables
 
 
@@ -111,6 +111,23 @@ def test_boosted_trees_learn_keep_the_best_round_and_reload(spark, split_feature
     assert canonical(again.collect()) == canonical(scored.collect())
 
 
+def test_auc_of_every_round_counts_all_pairs_and_shuffles_rows_once(spark):
+    rng = np.random.default_rng(5)
+    outputs = np.round(rng.normal(0, 0.5, (1203, 6)), 1)  # rounded, so that many margins tie
+    targets = [None if i % 50 == 0 else int(v) for i, v in enumerate(rng.random(1203) < 0.4)]
+    rows = spark.createDataFrame([(t, [float(v) for v in o]) for t, o in zip(targets, outputs)], "target INT, _contrib ARRAY<DOUBLE>")
+    auc = bucketed_roc_auc(models.round_margins(rows), ["round"], "bucket")
+    got = {r["round"]: r.roc_auc for r in auc.collect()}
+    assert set(got) == set(range(1, 7))
+    margins = np.cumsum(outputs, axis=1)
+    for r in got:
+        pos, neg = (margins[[t == k for t in targets], r - 1] for k in (1, 0))
+        pairs = (pos[:, None] > neg).sum() + 0.5 * (pos[:, None] == neg).sum()
+        assert got[r] == pytest.approx(pairs / (len(pos) * len(neg)), abs=1e-12)
+    plan = auc._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "percentile_approx" not in plan and "Join" not in plan
+
+
 def test_presentation_cv_holds_out_each_run_once(spark, sf01):
     from earlysignal.plans.modeling import presentation_cv
 
