@@ -111,6 +111,25 @@ def test_boosted_trees_learn_keep_the_best_round_and_reload(spark, split_feature
     assert canonical(again.collect()) == canonical(scored.collect())
 
 
+def test_boosted_fit_deals_rows_out_evenly_and_reads_them_by_a_short_plan(spark, split_features, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def see(self, data):
+        raise Seen(data)
+
+    monkeypatch.setattr(models.GBTClassifier, "fit", see)
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 50)
+    core = split_features.coalesce(1)
+    with pytest.raises(Seen) as seen:
+        models.fit_boosted(core, core, max_rounds=2)
+    data = seen.value.args[0]
+    sizes = [r["count"] for r in data.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == core.count() and max(sizes) - min(sizes) <= 1
+    assert len(sizes) == min(spark.sparkContext.defaultParallelism, sum(sizes) // 50) > 1
+    assert data._jdf.queryExecution().executedPlan().toString().strip().count("\n") == 0  # the checkpoint's rows and no step before them
+
+
 def test_auc_of_every_round_counts_all_pairs_and_shuffles_rows_once(spark):
     rng = np.random.default_rng(5)
     outputs = np.round(rng.normal(0, 0.5, (1203, 6)), 1)  # rounded, so that many margins tie
