@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -103,6 +104,14 @@ def test_boosted_trees_learn_keep_the_best_round_and_reload(spark, split_feature
         for r in tree.transform(vectors).select(*KEY, "_p").collect():
             assert looked_up[tuple(r)[:3]][i] == pytest.approx(r._p * fit.model.treeWeights[i], abs=1e-12)
 
+    # with all rounds, the scores equal MLlib's own, found in one pass without a step per tree in Spark's plan
+    everything = replace(fit, rounds=30).score(held, KEY)
+    got = {tuple(r)[:3]: r.probability for r in everything.collect()}
+    for r in fit.model.copy().setProbabilityCol("_p").transform(vectors).select(*KEY, "_p").collect():
+        assert got[tuple(r)[:3]] == pytest.approx(r._p[1], abs=1e-12)
+    plan = everything._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "lambda" not in plan
+
     scored = fit.score(held)
     assert roc_auc(scored.withColumn("model", F.lit("b")), ["model"]).first().roc_auc > 0.6
     path = tempfile.mkdtemp(prefix="boosted-") + "/fit"
