@@ -62,7 +62,7 @@ def train_models(
     sigmoid = fit_sigmoid(boosted.score(cal))
     keep = (*KEY, "split", "target")
     lg = logistic.score(evaluated, keep).withColumn("model", F.lit(ev.LOGISTIC))
-    raw = boosted.score(evaluated, keep)
+    raw = boosted.score(evaluated, keep).checkpoint()  # both boosted models' scores come from it
     cal_scores = sigmoid.apply(raw).withColumn("model", F.lit(ev.BOOSTED_CALIBRATED))
     raw = raw.withColumn("model", F.lit(ev.BOOSTED_RAW))
     cols = ["model", "split", *KEY, "target", "probability"]

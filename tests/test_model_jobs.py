@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from earlysignal.plans import model_jobs
+from earlysignal.operators import features, models
+from earlysignal.plans import model_jobs, modeling
+from earlysignal.sources import load_course_tables
 
 
 def test_submission_report_writes_consistent_tables(spark, sf001, monkeypatch):
@@ -20,3 +22,10 @@ def test_submission_report_writes_consistent_tables(spark, sf001, monkeypatch):
     keys = ["model", "code_module", "code_presentation", "id_student"]
     assert scores.count() == scores.select(*keys).distinct().count()
     assert scores.filter("probability is null or probability < 0 or probability > 1").isEmpty()
+
+
+def test_boosted_rows_are_scored_once_for_both_boosted_models(spark, sf001, monkeypatch):
+    calibrated, apply = [], models.SigmoidFit.apply
+    monkeypatch.setattr(models.SigmoidFit, "apply", lambda self, scores: calibrated.append(scores) or apply(self, scores))
+    modeling.train_models(features.feature_table(load_course_tables(spark, sf001)), max_rounds=2)
+    assert len(calibrated) == 1 and "MapInArrow" not in calibrated[0]._jdf.queryExecution().sparkPlan().toString()  # kept scores
