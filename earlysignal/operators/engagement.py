weekly_click_trajectory: shuffle the rows of a student's day to one place

Symptom: the job shuffled about three times as many bytes as it read.
Evidence: repeats were removed after a shuffle by all six click columns, which scattered each student's week over all tasks; the second shuffle then carried 5.6 of 8.6 million rows, each with a list of days.
Fix: one shuffle by student and day, where a window drops repeats and marks the first row of each day; the weeks' shuffle gets partial sums and no lists.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 934 -> 517 s, shuffle 3.38 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 671 -> 604 MB; at 6 GB of input CPU 4696 -> 2240 s, shuffle 21.29 -> 15.41 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 2.77 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 671 -> 470 MB; with hot keys, at 1 GB of input CPU 828 -> 575 s, shuffle 3.04 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 503 -> 604 MB.

@@ -33,11 +33,17 @@ def daily_cohort_activity(student_vle: DataFrame) -> DataFrame:
 
 
 def weekly_click_trajectory(student_vle: DataFrame) -> DataFrame:
-    """Clicks and active days per key and course week (floor(day / 7)) over all days, after de-duplication."""
-    rows = student_vle.select(*CLICK_COLUMNS).where(F.col("date").isNotNull()).dropDuplicates(list(CLICK_COLUMNS))
-    return rows.groupBy(*KEY, F.floor(F.col("date") / 7).cast("bigint").alias("week")).agg(
+    """Clicks and active days per key and course week (floor(day / 7)) over all days, after de-duplication.
+
+    The rows of a student's day are shuffled to one place and sorted, where the first of equal rows has its rank as its
+    number. Few rows are left for the weeks' shuffle, and a student with many clicks still spreads over the days.
+    """
+    day = Window.partitionBy(*KEY, "date").orderBy("id_site", "sum_click")
+    rows = student_vle.select(*CLICK_COLUMNS).where(F.col("date").isNotNull())
+    distinct = rows.select("*", F.row_number().over(day).alias("number"), F.rank().over(day).alias("rank")).where("number = rank")
+    return distinct.groupBy(*KEY, F.floor(F.col("date") / 7).cast("bigint").alias("week")).agg(
         F.sum(_clicks()).cast("bigint").alias("clicks"),
-        F.size(F.collect_set("date")).cast("bigint").alias("active_days"),  # at most 7 days per week
+        F.count_if(F.col("number") == 1).cast("bigint").alias("active_days"),
     )
 
 

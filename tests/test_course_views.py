@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -60,3 +61,24 @@ def test_late_arrival_small_case(spark):
     assert a.max_lag_days == pytest.approx(2 + 1 / 86_400)
     b = got[("BBB", "2023J")]
     assert (b.rows, b.late_rows, b.late_share, b.max_lag_days) == (1, 0, 0.0, 0.0)
+
+
+def test_weekly_trajectory_counts_repeats_once_and_keeps_days_together(spark):
+    rows = [
+        ("AAA", "2023B", 1, 10, 0, 3), ("AAA", "2023B", 1, 10, 0, 3),  # a repeated row
+        ("AAA", "2023B", 1, 10, 6, 3),  # the same clicks on another day of the week
+        ("AAA", "2023B", 1, 10, 0, 4),  # other clicks on the same day
+        ("AAA", "2023B", 1, None, 2, 5), ("AAA", "2023B", 1, None, 2, 5),
+        ("AAA", "2023B", 1, 10, 7, None), ("AAA", "2023B", 1, 10, 7, 0),
+        ("AAA", "2023B", 1, 10, -1, 2), ("AAA", "2023B", 1, 10, -7, 2),
+        ("AAA", "2023B", 1, 10, None, 9),
+        ("AAA", "2023B", None, 10, 1, 1), (None, "2023B", 1, 10, 1, 1),
+    ]
+    schema = "code_module STRING, code_presentation STRING, id_student BIGINT, id_site BIGINT, date BIGINT, sum_click BIGINT"
+    weekly = engagement.weekly_click_trajectory(spark.createDataFrame(rows, schema))
+    assert {tuple(r) for r in weekly.collect()} == {
+        ("AAA", "2023B", 1, -1, 4, 2), ("AAA", "2023B", 1, 0, 15, 3), ("AAA", "2023B", 1, 1, 0, 1),
+        ("AAA", "2023B", None, 0, 1, 1), (None, "2023B", 1, 0, 1, 1),
+    }
+    plan = re.sub(r"#\d+L?", "", weekly._jdf.queryExecution().executedPlan().toString())
+    assert "hashpartitioning(code_module, code_presentation, id_student, date, " in plan
