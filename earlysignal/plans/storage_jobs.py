@@ -8,10 +8,10 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from earlysignal.config import DEFAULT_CONFIG, FeatureConfig
+from earlysignal.config import COHORT, DEFAULT_CONFIG, KEY, FeatureConfig
 from earlysignal.operators import activity, catalog, features, literature, profiling, validation
 from earlysignal.plans.feature_jobs import build_feature_store
 from earlysignal.sources import load_course_tables, new_run_dir, shared_dir
@@ -119,14 +119,17 @@ def compact_click_log(spark: SparkSession, clicks: DataFrame, out: str) -> DataF
 
     Readers take the newest version that is complete, so a new one replaces the
     old at the moment its last file is in place, and one that was interrupted
-    is never read. The number of writing tasks follows the size of the log, and
-    a large cohort is split over several of them.
+    is never read. Each task gets a range of students and days, sorts it, leaves
+    out repeats of the row before and writes the rest in that order, so a large
+    cohort is split over several tasks and a later reader finds a student's rows together.
     """
     out = out.rstrip("/")
     version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    distinct = clicks.dropDuplicates()
-    (distinct.hint("rebalance", "code_module", "code_presentation")
-     .write.partitionBy("code_module", "code_presentation").parquet(f"{out}/{version}"))
+    student_day = (*KEY, "date")
+    order = Window.partitionBy(*student_day).orderBy(*[c for c in clicks.columns if c not in student_day])
+    numbered = clicks.repartitionByRange(*student_day).select("*", F.row_number().over(order).alias("number"), F.rank().over(order).alias("rank"))
+    distinct = numbered.where("number = rank").select(*clicks.columns)  # of equal rows, the first has its rank as its number
+    distinct.write.partitionBy(*COHORT).parquet(f"{out}/{version}")
     return read_compacted(spark, out)
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -52,6 +55,29 @@ def test_compaction_is_idempotent(spark, sf001):
     assert canonical(twice.collect()) == canonical(once.collect())
 
 
+def test_compaction_keeps_rows_that_differ_in_any_column(spark):
+    t0, t1 = (dt.datetime(2023, 3, d, tzinfo=dt.timezone.utc) for d in (1, 2))
+    rows = [
+        ("AAA", "2023B", 1, 10, 5, 1, t0), ("AAA", "2023B", 1, 10, 5, 1, t1), ("AAA", "2023B", 1, 10, 5, 2, t0),
+        ("AAA", "2023B", 1, None, 5, None, None), ("AAA", "2023B", 1, None, 5, 0, None), ("AAA", "2023B", None, 10, None, 1, t0),
+        (None, "2023B", 1, 10, 5, 1, t0), (None, None, None, None, None, None, None),
+    ]
+    clicks = spark.createDataFrame(rows * 3, COURSE_SCHEMAS["student_vle"])
+    compacted = storage_jobs.compact_click_log(spark, clicks, tempfile.mkdtemp(prefix="compact-"))
+    assert canonical(compacted.collect()) == canonical(clicks.distinct().collect())
+    assert compacted.count() == len(rows)
+
+
+def test_compaction_stores_the_rows_of_a_student_together(spark, sf001):
+    out = tempfile.mkdtemp(prefix="compact-")
+    storage_jobs.compact_click_log(spark, load_table(spark, sf001, "student_vle"), out)
+    files = glob.glob(f"{out}/v*/*/*/*.parquet")
+    assert files
+    for file in files:
+        stored = pq.ParquetFile(file).read(["id_student", "date"]).to_pylist()
+        assert stored == sorted(stored, key=lambda r: (r["id_student"], r["date"]))
+
+
 def test_unfinished_compaction_is_not_read(spark, sf001):
     out = tempfile.mkdtemp(prefix="compact-")
     done = storage_jobs.compact_click_log(spark, load_table(spark, sf001, "student_vle"), out)
