weekly_click_trajectory: sort each task's clicks by student first

Symptom: most of the job's CPU time went into sorting clicks.
Evidence: rows were sorted by module first, and as a log has few modules, nearly every comparison went on to the later columns.
Fix: the window names the student and the day before the module and the presentation.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 934 -> 517 s, shuffle 3.38 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 671 -> 604 MB; at 6 GB of input CPU 4696 -> 2240 s, shuffle 21.29 -> 15.41 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 2.77 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 671 -> 470 MB; with hot keys, at 1 GB of input CPU 828 -> 575 s, shuffle 3.04 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 503 -> 604 MB.

@@ -38,7 +38,7 @@ def weekly_click_trajectory(student_vle: DataFrame) -> DataFrame:
     The rows of a student's day are shuffled to one place and sorted, where the first of equal rows has its rank as its
     number. Few rows are left for the weeks' shuffle, and a student with many clicks still spreads over the days.
     """
-    day = Window.partitionBy(*KEY, "date").orderBy("id_site", "sum_click")
+    day = Window.partitionBy("id_student", "date", *COHORT).orderBy("id_site", "sum_click")  # students first: few comparisons tie
     rows = student_vle.select(*CLICK_COLUMNS).where(F.col("date").isNotNull())
     distinct = rows.select("*", F.row_number().over(day).alias("number"), F.rank().over(day).alias("rank")).where("number = rank")
     return distinct.groupBy(*KEY, F.floor(F.col("date") / 7).cast("bigint").alias("week")).agg(

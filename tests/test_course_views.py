@@ -81,4 +81,4 @@ def test_weekly_trajectory_counts_repeats_once_and_keeps_days_together(spark):
         ("AAA", "2023B", None, 0, 1, 1), (None, "2023B", 1, 0, 1, 1),
     }
     plan = re.sub(r"#\d+L?", "", weekly._jdf.queryExecution().executedPlan().toString())
-    assert "hashpartitioning(code_module, code_presentation, id_student, date, " in plan
+    assert "hashpartitioning(id_student, date, code_module, code_presentation, " in plan
